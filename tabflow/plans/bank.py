@@ -184,3 +184,107 @@ def prospect_schema_check(spark: SparkSession, root: str) -> DataFrame:
 def prospect_features(p: DataFrame) -> DataFrame:
     """Prospect text fields as model inputs: whole numbers parsed, categories as stored."""
     return p.withColumns({c: parse_whole_number(F.col(c)).cast("double") for c in PROSPECT_NUMBERS if c in p.columns})
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their own
+# names; tests compare each query above with its statement.
+
+_TRAIN = "('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT % 100 < 60"
+_SIDE = f"CASE WHEN {_TRAIN} THEN 'train' ELSE 'test' END"
+_BANK_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in [
+    "id", "name", "age", "job", "job_upper", "marital", "education", "balance", "housing", "loan", "contact",
+    "day", "month", "duration", "campaign", "pdays", "previous"])
+_TRIM = r"regexp_replace({c}, '^[\s\x0B\p{{Z}}]+|[\s\x0B\p{{Z}}]+$', '', 'g')"
+
+BANK_DICTIONARIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, value, CAST(row_number() OVER (ORDER BY rows DESC, value) - 1 AS DOUBLE) AS code, rows "
+    f"FROM (SELECT {c} AS value, count(*) AS rows FROM bank_marketing WHERE {c} IS NOT NULL GROUP BY {c})"
+    for c in BANK_CATEGORIES)
+
+KEYED_SPLIT_SQL = f"SELECT id, {_SIDE} AS split FROM bank_marketing"
+
+FOLD_ASSIGNMENT_SQL = f"""
+SELECT id, CAST(('0x' || substr(md5('fold:42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT % 5 AS INTEGER) AS fold
+FROM bank_marketing WHERE {_TRAIN}
+"""
+
+LABEL_DICTIONARY_SQL = f"""
+WITH b AS (SELECT education, {_SIDE} AS split FROM bank_marketing WHERE education IS NOT NULL),
+c AS (SELECT education, count(*) FILTER (WHERE split = 'train') AS train_rows,
+             count(*) FILTER (WHERE split = 'test') AS test_rows FROM b GROUP BY education),
+d AS (SELECT education, CAST(row_number() OVER (ORDER BY train_rows DESC, education) - 1 AS DOUBLE) AS code
+      FROM c WHERE train_rows > 0)
+SELECT c.education, d.code, c.train_rows, c.test_rows FROM c LEFT JOIN d ON c.education = d.education
+"""
+
+CLASS_COUNTS_SQL = f"""
+SELECT split, education, count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM (SELECT {_SIDE} AS split, education FROM bank_marketing) GROUP BY split, education
+"""
+
+RULE_ACCURACY_SQL = """
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE CASE WHEN job = 'management' THEN 'tertiary' ELSE 'secondary' END = education) AS correct,
+       round(CASE WHEN count(*) > 0 THEN correct / count(*) END, 12) AS accuracy
+FROM bank_marketing WHERE education IS NOT NULL
+"""
+
+BALANCE_AUC_SQL = """
+WITH b AS (SELECT CAST(balance AS DOUBLE) AS s, CASE WHEN education = 'tertiary' THEN 1 ELSE 0 END AS y
+           FROM bank_marketing WHERE balance IS NOT NULL AND education IS NOT NULL),
+g AS (SELECT s, CAST(sum(y) AS DOUBLE) AS pos, CAST(sum(1 - y) AS DOUBLE) AS neg FROM b GROUP BY s),
+c AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g)
+SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
+       round(CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END, 12)
+       AS auc
+FROM c
+"""
+
+TRAINING_COLUMNS_SQL = """
+SELECT age, job, marital, housing, loan, contact, balance, day, month, duration, campaign, pdays, previous, education
+FROM bank_marketing
+"""
+
+WITHOUT_IDENTITY_SQL = """
+SELECT age, job, marital, education, balance, housing, loan, contact, day, month, duration, campaign, pdays, previous
+FROM bank_marketing
+"""
+
+ROW_POSITIONS_SQL = f"SELECT row_number() OVER (ORDER BY {_BANK_ORDER}) AS position, * FROM bank_marketing"
+
+SKIP_FIRST_ROW_SQL = f"""
+SELECT * EXCLUDE (p) FROM (SELECT *, row_number() OVER (ORDER BY {_BANK_ORDER}) AS p FROM bank_marketing) WHERE p > 1
+"""
+
+UPPER_JOB_SQL = "SELECT id, job, upper(job) AS job_upper_new FROM bank_marketing"
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _as_double(c: str) -> str:
+    t = _TRIM.format(c=c)
+    return f"CASE WHEN regexp_matches({t}, {_DECIMAL}) THEN CAST({t} AS DOUBLE) END AS {c}"
+
+
+PROSPECT_DOUBLES_SQL = f"""
+SELECT prospect_id, name, {_as_double('age')}, job, marital, housing, loan, contact, {_as_double('balance')},
+       {_as_double('day')}, month, {_as_double('duration')}, {_as_double('campaign')}, {_as_double('pdays')},
+       {_as_double('previous')}
+FROM bank_prospects
+"""
+
+
+def _schema_row(c: str) -> str:
+    if c in PROSPECT_NUMBERS:
+        bad = f"{c} IS NULL OR NOT regexp_matches({_TRIM.format(c=c)}, '^[+-]?[0-9]+(\\.0)?$')"
+        unseen = "0"
+    else:
+        bad = f"{c} IS NULL"
+        unseen = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN "
+                  f"(SELECT {c} FROM bank_marketing WHERE {c} IS NOT NULL))")
+    return (f"SELECT '{c}' AS column, true AS present, count(*) FILTER (WHERE {bad}) AS missing, "
+            f"CAST({unseen} AS BIGINT) AS unseen FROM bank_prospects")
+
+
+PROSPECT_SCHEMA_SQL = "\nUNION ALL\n".join(_schema_row(c) for c in EDUCATION_SPEC.features)

@@ -170,7 +170,8 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
         F.col("SquareFeet").isNotNull() & F.col("Bedrooms").isNotNull() & F.col("Bathrooms").isNotNull()
         & F.col("Price").isNotNull() & ~F.isnan("Price"))
     guess = 100 * F.col("SquareFeet") + 5000 * F.col("Bedrooms") + 3000 * F.col("Bathrooms")
-    return metrics_of(s, guess, F.col("Price"))
+    m = metrics_of(s, guess, F.col("Price"))
+    return m.select("rows", F.round("rmse", 6).alias("rmse"), F.round("r2", 9).alias("r2"))
 
 
 def sql_select_limit(spark: SparkSession, root: str, n: int = 5000) -> DataFrame:
@@ -178,3 +179,157 @@ def sql_select_limit(spark: SparkSession, root: str, n: int = 5000) -> DataFrame
     view = "staged_listings_view"
     staged(spark, root).createOrReplaceTempView(view)
     return run_sql(spark, select_all_ordered(view, "id ASC"), {"n": n})
+
+
+def full_load_warehouse(spark: SparkSession, root: str, n: int | None = None, target: str | None = None) -> DataFrame:
+    """Replace a warehouse table with the first 60% of staging rows by id; read back."""
+    from tabflow.plans.loads import full_load
+
+    target = target or f"{fresh_database(spark, 'warehouse')}.warehouse_listings"
+    return full_load(staged(spark, root), target, n=n, key="id", percent=60)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their own
+# names; tests compare each query above with its statement.
+
+_SIX_NULL_SAFE = " AND ".join(f"w.{c} IS NOT DISTINCT FROM s.{c}" for c in DATA)
+_SIX_STRICT = " AND ".join(f"w.{c} = s.{c}" for c in DATA)
+_TRIMMED_AREA = r"lower(regexp_replace(Neighborhood, '^[\s\x0B\p{Z}]+|[\s\x0B\p{Z}]+$', '', 'g'))"
+
+NEIGHBORHOOD_DICTIONARY_SQL = """
+SELECT Neighborhood, CAST(row_number() OVER (ORDER BY rows DESC, Neighborhood) - 1 AS DOUBLE) AS code, rows
+FROM (SELECT Neighborhood, count(*) AS rows FROM staged_listings WHERE Neighborhood IS NOT NULL GROUP BY Neighborhood)
+"""
+
+NEW_ROWS_WHOLE_ROW_SQL = f"""
+SELECT s.* FROM staged_listings s
+WHERE NOT EXISTS (SELECT 1 FROM warehouse_listings w WHERE {_SIX_NULL_SAFE})
+"""
+
+NEW_ROWS_STRICT_SQL = f"""
+SELECT s.* FROM staged_listings s
+WHERE NOT EXISTS (SELECT 1 FROM warehouse_listings w WHERE {_SIX_STRICT})
+"""
+
+NEW_ROWS_BY_KEY_SQL = """
+SELECT s.* FROM staged_listings s
+WHERE NOT EXISTS (SELECT 1 FROM warehouse_listings w WHERE w.id = s.id)
+"""
+
+NEW_ROW_COUNT_SQL = f"SELECT count(*) AS new_rows FROM ({NEW_ROWS_WHOLE_ROW_SQL})"
+
+HEAD_BY_POSITION_SQL = """
+SELECT * EXCLUDE (pos) FROM (SELECT *, row_number() OVER (ORDER BY id) AS pos FROM staged_listings)
+WHERE pos <= (SELECT count(*) * 80 // 100 FROM staged_listings)
+"""
+
+POSITION_RANGE_SLICE_SQL = """
+SELECT * EXCLUDE (pos), pos AS position
+FROM (SELECT *, row_number() OVER (ORDER BY id) AS pos FROM staged_listings)
+WHERE pos > (SELECT count(*) * 80 // 100 FROM staged_listings) AND pos <= (SELECT count(*) FROM staged_listings)
+"""
+
+FIRST_N_BY_ORDER_SQL = """
+SELECT * EXCLUDE (pos)
+FROM (SELECT *, row_number() OVER (ORDER BY ListedAt ASC NULLS LAST, id ASC) AS pos FROM staged_listings)
+WHERE pos <= (SELECT count(*) * 60 // 100 FROM staged_listings)
+"""
+
+LATEST_BY_ID_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, id, SquareFeet, Bedrooms, Bathrooms, Neighborhood, YearBuilt, Price, District, ListedAt
+FROM (SELECT *, row_number() OVER (ORDER BY id DESC NULLS LAST, ListedAt DESC NULLS LAST, Price DESC NULLS LAST,
+        SquareFeet ASC NULLS LAST, Bedrooms ASC NULLS LAST, Bathrooms ASC NULLS LAST, Neighborhood ASC NULLS LAST,
+        YearBuilt ASC NULLS LAST, District ASC NULLS LAST) AS rank FROM warehouse_listings)
+WHERE rank <= 20
+"""
+
+DEDUPE_LISTINGS_SQL = """
+SELECT min(id) AS id, SquareFeet, Bedrooms, Bathrooms, Neighborhood, YearBuilt, Price, District, ListedAt,
+       count(*) AS copies
+FROM staged_listings GROUP BY SquareFeet, Bedrooms, Bathrooms, Neighborhood, YearBuilt, Price, District, ListedAt
+"""
+
+WAREHOUSE_DUPLICATES_SQL = """
+SELECT id, SquareFeet, Bedrooms, Bathrooms, Neighborhood, YearBuilt, Price, District, ListedAt, count(*) AS copies
+FROM warehouse_listings GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DELETED_ROWS_SQL = """
+SELECT id, SquareFeet, Bedrooms, Bathrooms, Neighborhood, YearBuilt, Price, District, ListedAt, count(*) AS copies
+FROM warehouse_listings w WHERE NOT EXISTS (SELECT 1 FROM staged_listings s WHERE s.id = w.id) GROUP BY ALL
+"""
+
+_DIFFERS = {c: f"(d.{c} IS DISTINCT FROM s.{c})" for c in ALL_BUT_ID}
+
+CHANGED_ROWS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM warehouse_listings),
+j AS (SELECT d.id, s.Price AS sp, {", ".join(f"{e} AS c_{c}" for c, e in _DIFFERS.items())}
+      FROM d JOIN staged_listings s ON d.id = s.id)
+SELECT id,
+       list_filter([{", ".join(f"CASE WHEN bool_or(c_{c}) THEN '{c}' END" for c in ALL_BUT_ID)}],
+                   lambda x: x IS NOT NULL) AS changed_columns,
+       count(*) AS versions, any_value(sp) AS Price_staging
+FROM j GROUP BY id HAVING bool_or({" OR ".join(f"c_{c}" for c in ALL_BUT_ID)})
+"""
+
+LOAD_RECONCILIATION_SQL = f"""
+WITH sid AS (SELECT DISTINCT id FROM staged_listings), wid AS (SELECT DISTINCT id FROM warehouse_listings),
+wd AS (SELECT DISTINCT * FROM warehouse_listings)
+SELECT (SELECT count(*) FROM staged_listings) AS source_rows,
+       (SELECT count(*) FROM warehouse_listings) AS target_rows,
+       (SELECT count(*) FROM wid) AS target_ids,
+       (SELECT count(*) FROM sid WHERE id NOT IN (SELECT id FROM wid)) AS new_ids,
+       (SELECT count(*) FROM wid WHERE id NOT IN (SELECT id FROM sid)) AS gone_ids,
+       (SELECT count(DISTINCT d.id) FROM wd d JOIN staged_listings s ON d.id = s.id
+        WHERE {" OR ".join(_DIFFERS.values())}) AS changed_ids,
+       (SELECT count(*) FROM warehouse_listings) - (SELECT count(*) FROM wd) AS duplicate_rows
+"""
+
+_PROFILE_TYPES = [("id", "bigint"), ("SquareFeet", "bigint"), ("Bedrooms", "bigint"), ("Bathrooms", "bigint"),
+                  ("Neighborhood", "string"), ("YearBuilt", "bigint"), ("Price", "double"),
+                  ("District", "string"), ("ListedAt", "timestamp")]
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column, '{t}' AS type, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values FROM staged_listings" for c, t in _PROFILE_TYPES)
+
+NORMALIZE_CATEGORIES_SQL = f"""
+SELECT id, Neighborhood AS Neighborhood_raw,
+       CASE {_TRIMMED_AREA} WHEN 'rural' THEN 'Rural' WHEN 'suburb' THEN 'Suburb' WHEN 'urban' THEN 'Urban' END
+       AS Neighborhood
+FROM staged_listings
+"""
+
+VALIDATE_LISTINGS_SQL = f"""
+SELECT id, reason IS NULL AS valid, reason FROM (
+  SELECT id, CASE
+    WHEN SquareFeet IS NULL OR Bedrooms IS NULL OR Bathrooms IS NULL OR Neighborhood IS NULL
+         OR YearBuilt IS NULL OR Price IS NULL THEN 'null_field'
+    WHEN isnan(Price) OR isinf(Price) OR Price <= 0 THEN 'bad_price'
+    WHEN {_TRIMMED_AREA} NOT IN ('rural', 'suburb', 'urban') THEN 'bad_neighborhood'
+  END AS reason FROM staged_listings)
+"""
+
+LATE_LISTINGS_SQL = """
+SELECT id, ListedAt, (epoch_us(high) - epoch_us(ListedAt)) // 1000000 AS lateness_seconds
+FROM (SELECT id, ListedAt,
+             max(ListedAt) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+      FROM staged_listings)
+WHERE ListedAt IS NOT NULL AND high IS NOT NULL AND epoch_us(high) - epoch_us(ListedAt) > 86400000000
+"""
+
+REGRESSION_METRICS_SQL = """
+SELECT count(*) AS rows, round(sqrt(avg(e * e)), 6) AS rmse,
+       round(1 - sum(e * e) / (var_pop(Price) * count(*)), 9) AS r2
+FROM (SELECT Price, CAST(100 * SquareFeet + 5000 * Bedrooms + 3000 * Bathrooms AS DOUBLE) - Price AS e
+      FROM staged_listings
+      WHERE SquareFeet IS NOT NULL AND Bedrooms IS NOT NULL AND Bathrooms IS NOT NULL
+        AND Price IS NOT NULL AND NOT isnan(Price))
+"""
+
+SELECT_LIMIT_SQL = "SELECT * FROM staged_listings ORDER BY id LIMIT 5000"
+
+FULL_LOAD_SQL = """
+SELECT * EXCLUDE (pos) FROM (SELECT *, row_number() OVER (ORDER BY id) AS pos FROM staged_listings)
+WHERE pos <= (SELECT count(*) * 60 // 100 FROM staged_listings)
+"""
