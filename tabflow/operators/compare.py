@@ -30,22 +30,61 @@ def rows_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe
     return reduce(lambda a, b: a & b, conds)
 
 
+# A stand-in value per type for a null key, paired with an is-null flag
+_NULL_STAND_IN = {
+    "string": "", "boolean": False, "tinyint": 0, "smallint": 0, "int": 0, "bigint": 0,
+    "float": 0.0, "double": 0.0,
+}
+
+
+def _key_columns(df: DataFrame, keys: Sequence[str], prefix: str, null_safe: bool) -> list[Column]:
+    """Join keys for plain equality; null-safe keys become (value or stand-in, is-null).
+
+    Floating-point keys are compared as their exact text, with both zeros as
+    one value and NaN equal to NaN as in Spark's equality. Spark would wrap a
+    floating join key in a NaN normalization that no longer matches the
+    partitioning of the target's distinct keys, and shuffle those again.
+    """
+    types = dict(df.dtypes)
+    out = []
+    for i, k in enumerate(keys):
+        c = F.col(f"`{k}`")
+        t = types[k]
+        if t in ("double", "float"):
+            c = F.when(c == 0, F.lit("0")).otherwise(c.cast("string"))
+            t = "string"
+        if not null_safe:
+            out.append(c.alias(f"{prefix}{i}"))
+        elif t in _NULL_STAND_IN:
+            out += [F.coalesce(c, F.lit(_NULL_STAND_IN[t]).cast(t)).alias(f"{prefix}{i}"),
+                    c.isNull().alias(f"{prefix}{i}_null")]
+        else:
+            out += [F.coalesce(c.cast("string"), F.lit("")).alias(f"{prefix}{i}"),
+                    c.isNull().alias(f"{prefix}{i}_null")]
+    return out
+
+
 def new_rows(
     source: DataFrame, target: DataFrame, keys: Sequence[str] | None = None, null_safe: bool = True,
 ) -> DataFrame:
     """Source rows that match no target row on ``keys``, columns in source order.
 
     ``keys`` defaults to every column the two share. Unmatched source rows
-    that repeat each other all appear.
+    that repeat each other all appear. Both sides get the same explicit key
+    columns, so the target's distinct-key aggregation is already partitioned
+    the way the join needs and its keys are shuffled only once. With
+    ``null_safe=False`` target rows with a null key can match nothing and are
+    dropped before the shuffle.
     """
     keys = list(keys) if keys is not None else [c for c in source.columns if c in target.columns]
-    right = target.select(*[F.col(f"`{k}`").alias(f"_k{i}") for i, k in enumerate(keys)]).dropDuplicates()
-    left = source
-    conds = []
-    for i, k in enumerate(keys):
-        a, b = left[f"`{k}`"], right[f"_k{i}"]
-        conds.append(a.eqNullSafe(b) if null_safe else a == b)
-    return left.join(right, reduce(lambda x, y: x & y, conds), "left_anti")
+    right_keys = _key_columns(target, keys, "_t", null_safe)
+    right = target
+    if not null_safe:
+        right = right.where(reduce(lambda a, b: a & b, [F.col(f"`{k}`").isNotNull() for k in keys]))
+    right = right.select(*right_keys).dropDuplicates()
+    left = source.select("*", *_key_columns(source, keys, "_s", null_safe))
+    cond = reduce(lambda a, b: a & b, [left["_s" + n[2:]] == right[n] for n in right.columns])
+    return left.join(right, cond, "left_anti").select(*[F.col(f"`{c}`") for c in source.columns])
 
 
 def new_rows_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

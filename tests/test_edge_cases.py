@@ -122,3 +122,10 @@ def test_auc_ties_count_half_and_empty_class_is_null(spark):
     assert metrics.binary_auc(tied, "s", "y").first().auc == pytest.approx(0.5)
     one_class = spark.createDataFrame([(1, 5.0), (1, 6.0)], "y int, s double")
     assert metrics.binary_auc(one_class, "s", "y").first().auc is None
+
+
+def test_new_rows_float_keys_follow_spark_equality(spark):
+    src = spark.createDataFrame([(-0.0,), (NAN,), (1.5,), (1e300,)], "k double")
+    tgt = spark.createDataFrame([(0.0,), (NAN,), (1e300,)], "k double")
+    assert [r.k for r in compare.new_rows(src, tgt, ["k"]).collect()] == [1.5]
+    assert [r.k for r in compare.new_rows(src, tgt, ["k"], null_safe=False).collect()] == [1.5]
