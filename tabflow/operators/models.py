@@ -254,6 +254,15 @@ def check_inputs(df: DataFrame, spec: ModelSpec) -> None:
 
 
 def persist_for_tuning(df: DataFrame) -> DataFrame:
+    """Cache the training set for the many fits of a tuning run.
+
+    A small input read as fewer partitions than the cluster has cores is
+    spread over all cores first, so that one fit is not a single task; a
+    large input keeps its partitioning.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -79,30 +79,34 @@ def reconcile(source: DataFrame, target: DataFrame, key: str = "id") -> DataFram
     source); changed_ids (keys in both with a target row differing from the
     source row); duplicate_rows (target rows minus distinct target rows).
 
-    The target is reduced to distinct rows with their copy counts, the source
-    to one row per key; one full outer join on the key then carries every
-    count, and a final per-key and global aggregation sums them up.
+    The source is reduced to one row per key and the target to distinct rows
+    with their copy counts; one left join on the key compares them, and the
+    per-key aggregation that follows keeps the join's partitioning. Three
+    one-row aggregates are then combined by a union, without a cross join.
     """
     cols = [c for c in source.columns if c != key]
     s_keys = source.groupBy(F.col(_q(key)).alias("_k")).agg(
         F.count(F.lit(1)).alias("_s_rows"), F.first(F.struct(*[F.col(_q(c)) for c in cols])).alias("_s_row"))
     t_rows = _distinct_with_copies(target).select(
         F.col(_q(key)).alias("_k"), "_copies", F.struct(*[F.col(_q(c)) for c in cols]).alias("_t_row"))
-    both = t_rows.join(s_keys, "_k", "full_outer")
-    per_key = both.groupBy("_k").agg(
-        F.max("_s_rows").alias("s_rows"),
+    compared = t_rows.join(s_keys, "_k", "left")
+    t_keys = compared.groupBy("_k").agg(
         F.sum("_copies").alias("t_rows"),
-        F.count("_copies").alias("t_distinct"),
-        F.max((F.col("_copies").isNotNull() & F.col("_s_rows").isNotNull()
-               & ~F.col("_t_row").eqNullSafe(F.col("_s_row"))).cast("int")).alias("changed"),
+        F.count(F.lit(1)).alias("t_distinct"),
+        F.max(F.col("_s_rows").isNotNull().cast("int")).alias("in_source"),
+        F.max((F.col("_s_rows").isNotNull() & ~F.col("_t_row").eqNullSafe(F.col("_s_row"))).cast("int"))
+        .alias("changed"),
     )
-    return per_key.agg(
-        F.coalesce(F.sum("s_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
-        F.coalesce(F.sum("t_rows"), F.lit(0)).cast("bigint").alias("target_rows"),
-        F.count_if(F.col("t_rows").isNotNull()).cast("bigint").alias("target_ids"),
-        F.count_if(F.col("s_rows").isNotNull() & F.col("t_rows").isNull()).cast("bigint").alias("new_ids"),
-        F.count_if(F.col("t_rows").isNotNull() & F.col("s_rows").isNull()).cast("bigint").alias("gone_ids"),
-        F.count_if(F.col("changed") == 1).cast("bigint").alias("changed_ids"),
-        (F.coalesce(F.sum("t_rows"), F.lit(0)) - F.coalesce(F.sum("t_distinct"), F.lit(0)))
-        .cast("bigint").alias("duplicate_rows"),
+    target_side = t_keys.agg(
+        F.sum("t_rows").alias("target_rows"),
+        F.count(F.lit(1)).alias("target_ids"),
+        F.count_if(F.col("in_source") == 0).alias("gone_ids"),
+        F.count_if(F.col("changed") == 1).alias("changed_ids"),
+        (F.sum("t_rows") - F.sum("t_distinct")).alias("duplicate_rows"),
     )
+    source_side = s_keys.agg(F.sum("_s_rows").alias("source_rows"))
+    new_side = s_keys.join(t_keys, "_k", "left_anti").agg(F.count(F.lit(1)).alias("new_ids"))
+    names = ["source_rows", "target_rows", "target_ids", "new_ids", "gone_ids", "changed_ids", "duplicate_rows"]
+    combined = target_side.unionByName(source_side, allowMissingColumns=True).unionByName(
+        new_side, allowMissingColumns=True)
+    return combined.agg(*[F.coalesce(F.max(n), F.lit(0)).cast("bigint").alias(n) for n in names])
