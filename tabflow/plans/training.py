@@ -231,3 +231,17 @@ def score_prospects(spark: SparkSession, root: str, set_aside: str | None = None
     set_aside = set_aside or scratch_path(spark, "unscored-prospects")
     out.where(~F.col("scored")).select("prospect_id", "missing_fields").write.parquet(set_aside)
     return out.select("prospect_id", "scored", "prediction")
+
+
+def score_csv(spark: SparkSession, model_path: str, csv_path: str, spec: ModelSpec = EDUCATION_SPEC) -> DataFrame:
+    """Score the rows of CSV files with a saved education model.
+
+    Fields are read as text and parsed as for the prospects file, so the same
+    row scores the same from a CSV file or a table. Returns every input
+    column with ``scored``, ``missing_fields`` and ``prediction``.
+    """
+    from tabflow.sources.csv_files import read_csv
+
+    rows = read_csv(spark, csv_path, infer=False)
+    scored = score_prospect_rows(models.load_model(model_path), rows, spec)
+    return scored.select(*rows.columns, "scored", "missing_fields", "prediction")

@@ -82,3 +82,19 @@ def test_save_refuses_existing_folder_unless_overwrite(spark, root, tmp_path):
     with pytest.raises(Exception):
         models.save_model(fit.model, path)
     models.save_model(fit.model, path, overwrite=True)
+
+
+def test_csv_file_scores_like_the_table(spark, root, tmp_path):
+    from tabflow.sources.csv_files import write_csv
+
+    bank = spark.read.parquet(f"{root}/bank_marketing.parquet")
+    model = training._fit_default(bank, models.EDUCATION_SPEC).model
+    path = str(tmp_path / "model")
+    models.save_model(model, path)
+    prospects = spark.read.parquet(f"{dataset('sf0.001')}/bank_prospects.parquet")
+    write_csv(prospects, str(tmp_path / "csv"))
+    from_csv = training.score_csv(spark, path, str(tmp_path / "csv"))
+    from_table = training.score_prospect_rows(models.load_model(path), prospects)
+    key = ["prospect_id", "scored", "prediction"]
+    got = sorted(tuple(r) for r in from_csv.select(F.col("prospect_id").cast("bigint"), *key[1:]).collect())
+    assert got == sorted(tuple(r) for r in from_table.select(*key).collect())
