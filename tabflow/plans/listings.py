@@ -181,6 +181,26 @@ def sql_select_limit(spark: SparkSession, root: str, n: int = 5000) -> DataFrame
     return run_sql(spark, select_all_ordered(view, "id ASC"), {"n": n})
 
 
+def price_by_area_report(spark: SparkSession, root: str) -> DataFrame:
+    """Price summary per area type over the rows the price model can use.
+
+    Rows pass every check of ``validate_listings``; Neighborhood is normalized
+    to Rural, Suburb or Urban. Per area: rows, mean, minimum and maximum Price,
+    and the quartiles from ``percentile_approx`` (rank error at most 1e-4 of the
+    area's rows). Three groups, each aggregated on every mapper first.
+    """
+    valid = staged(spark, root).where(quality.listing_problem().isNull())
+    by_area = valid.groupBy(normalize_area("Neighborhood").alias("area")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.round(F.avg("Price"), 2).alias("mean_price"),
+        F.min("Price").alias("min_price"),
+        F.max("Price").alias("max_price"),
+        F.percentile_approx("Price", [0.25, 0.5, 0.75], 10000).alias("_q"),
+    )
+    return by_area.select("area", "rows", "mean_price", "min_price", "max_price",
+                          *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25_price", "median_price", "p75_price"])])
+
+
 def full_load_warehouse(spark: SparkSession, root: str, n: int | None = None, target: str | None = None) -> DataFrame:
     """Replace a warehouse table with the first 60% of staging rows by id; read back."""
     from tabflow.plans.loads import full_load

@@ -58,3 +58,25 @@ def test_column_profile_counts_nan_once(spark):
     df = spark.createDataFrame([(float("nan"),), (float("nan"),), (None,), (1.0,)], "x double")
     r = profile.column_profile(df).first()
     assert (r.column, r.type, r.rows, r.nulls, r.distinct_values) == ("x", "double", 4, 1, 2)
+
+
+def test_price_by_area_report_against_brute_force(spark):
+    from tabflow.plans.listings import price_by_area_report
+
+    root = dataset("sf0.01")
+    s = spark.read.parquet(f"{root}/staged_listings.parquet").toPandas()
+    need = ["SquareFeet", "Bedrooms", "Bathrooms", "Neighborhood", "YearBuilt", "Price"]
+    s = s.dropna(subset=need)
+    s = s[(s.Price > 0) & (s.Price != float("inf"))]
+    s["area"] = s.Neighborhood.str.strip(" \t\n\r\x0b\x0c\xa0").str.lower().map(
+        {"rural": "Rural", "suburb": "Suburb", "urban": "Urban"})
+    s = s.dropna(subset=["area"])
+    got = {r.area: r for r in price_by_area_report(spark, root).collect()}
+    assert set(got) == set(s.area)
+    for area, g in s.groupby("area"):
+        r, prices = got[area], sorted(g.Price)
+        assert (r.rows, r.min_price, r.max_price) == (len(g), prices[0], prices[-1])
+        assert abs(r.mean_price - g.Price.mean()) < 0.01
+        for q, v in ((0.25, r.p25_price), (0.5, r.median_price), (0.75, r.p75_price)):
+            at_or_below = sum(1 for p in prices if p <= v)
+            assert (q - 0.001) * len(prices) <= at_or_below <= (q + 0.001) * len(prices) + 1
