@@ -56,7 +56,7 @@ def prepare_bank_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assemble_feature_vector(spark: SparkSession, root: str) -> DataFrame:
-    """id and the five house features, Neighborhood coded over all rows.
+    """id and the five house features, Neighborhood coded over all staging rows.
 
     Rows with a null feature are left out, and their number is reported.
     """
@@ -66,7 +66,8 @@ def assemble_feature_vector(spark: SparkSession, root: str) -> DataFrame:
     for c in inputs:
         complete = complete & F.col(c).isNotNull()
     rows = s.where(complete)
-    indexer = models.fit_indexers(rows, ["Neighborhood"], models.CODE_SUFFIX, keep_unseen=False)
+    indexer = models.fit_indexers(s.where(F.col("Neighborhood").isNotNull()), ["Neighborhood"],
+                                  models.CODE_SUFFIX, keep_unseen=False)
     coded = indexer.transform(rows)
     out = models.assembler(["SquareFeet", "Bedrooms", "Bathrooms", "YearBuilt", "Neighborhood_code"]).transform(coded)
     left_out = s.where(~complete).count()
@@ -245,3 +246,54 @@ def score_csv(spark: SparkSession, model_path: str, csv_path: str, spec: ModelSp
     rows = read_csv(spark, csv_path, infer=False)
     scored = score_prospect_rows(models.load_model(model_path), rows, spec)
     return scored.select(*rows.columns, "scored", "missing_fields", "prediction")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their own
+# names; tests compare each query above with its statement.
+
+_TRAIN = "('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT % 100 < 60"
+_SIDE = f"CASE WHEN {_TRAIN} THEN 'train' ELSE 'test' END"
+_HOUSE_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in ["SquareFeet", "Bedrooms", "Bathrooms", "YearBuilt",
+                                                            "Neighborhood"])
+
+HOUSE_VECTOR_SQL = f"""
+WITH d AS (SELECT Neighborhood, row_number() OVER (ORDER BY count(*) DESC, Neighborhood) - 1 AS code
+           FROM staged_listings WHERE Neighborhood IS NOT NULL GROUP BY Neighborhood)
+SELECT s.id, [CAST(s.SquareFeet AS DOUBLE), CAST(s.Bedrooms AS DOUBLE), CAST(s.Bathrooms AS DOUBLE),
+              CAST(s.YearBuilt AS DOUBLE), CAST(d.code AS DOUBLE)] AS features
+FROM staged_listings s JOIN d ON s.Neighborhood = d.Neighborhood
+WHERE s.SquareFeet IS NOT NULL AND s.Bedrooms IS NOT NULL AND s.Bathrooms IS NOT NULL AND s.YearBuilt IS NOT NULL
+"""
+
+PRICE_FEATURES_SQL = f"""
+WITH b AS (SELECT *, {_SIDE} AS split FROM staged_listings
+           WHERE {_HOUSE_COMPLETE} AND Price IS NOT NULL AND NOT isnan(Price)),
+d AS (SELECT Neighborhood, row_number() OVER (ORDER BY count(*) DESC, Neighborhood) - 1 AS code
+      FROM b WHERE split = 'train' GROUP BY Neighborhood)
+SELECT b.id, b.split,
+       [CAST(b.SquareFeet AS DOUBLE), CAST(b.Bedrooms AS DOUBLE), CAST(b.Bathrooms AS DOUBLE),
+        CAST(b.YearBuilt AS DOUBLE), CAST(coalesce(d.code, (SELECT count(*) FROM d)) AS DOUBLE)] AS features,
+       b.Price AS label
+FROM b LEFT JOIN d ON b.Neighborhood = d.Neighborhood
+"""
+
+
+def _bank_features_sql() -> str:
+    spec = EDUCATION_SPEC
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in [*spec.features, spec.target])
+    ctes = [f"b AS (SELECT *, {_SIDE} AS split FROM bank_marketing WHERE {complete})"]
+    for c in [*spec.categorical, spec.target]:
+        ctes.append(f"d_{c} AS (SELECT {c} AS v, row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS code "
+                    f"FROM b WHERE split = 'train' GROUP BY {c})")
+    parts = []
+    for c in spec.features:
+        if c in spec.categorical:
+            parts.append(f"CAST(coalesce(d_{c}.code, (SELECT count(*) FROM d_{c})) AS DOUBLE)")
+        else:
+            parts.append(f"CAST(b.{c} AS DOUBLE)")
+    joins = " ".join(f"LEFT JOIN d_{c} ON b.{c} = d_{c}.v" for c in [*spec.categorical, spec.target])
+    return (f"WITH {', '.join(ctes)} SELECT b.id, b.split, [{', '.join(parts)}] AS features, "
+            f"CAST(d_{spec.target}.code AS DOUBLE) AS label FROM b {joins}")
+
+
+BANK_FEATURES_SQL = _bank_features_sql()

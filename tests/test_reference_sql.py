@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tabflow.plans import bank, listings
+from tabflow.plans import bank, listings, training
 from tests.conftest import dataset, duck
 from tests.helpers import assert_same_rows
 
@@ -44,6 +44,9 @@ CASES = [
     (bank.upper_case_job, bank.UPPER_JOB_SQL),
     (bank.cast_columns_to_double, bank.PROSPECT_DOUBLES_SQL),
     (bank.prospect_schema_check, bank.PROSPECT_SCHEMA_SQL),
+    (training.assemble_feature_vector, training.HOUSE_VECTOR_SQL),
+    (training.prepare_price_features, training.PRICE_FEATURES_SQL),
+    (training.prepare_bank_features, training.BANK_FEATURES_SQL),
 ]
 
 
