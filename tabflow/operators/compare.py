@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 LISTING_DATA_COLUMNS = ["SquareFeet", "Bedrooms", "Bathrooms", "Neighborhood", "YearBuilt", "Price"]
 
 
-def rows_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool = True) -> Column:
-    conds = [(left[k].eqNullSafe(right[k]) if null_safe else left[k] == right[k]) for k in keys]
-    return reduce(lambda a, b: a & b, conds)
 
 
 # A stand-in value per type for a null key, paired with an is-null flag

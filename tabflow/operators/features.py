@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,7 +58,3 @@ def fit_indexers(train: DataFrame, columns: Sequence[str], suffix: str = "_code"
 def assembler(inputs: Sequence[str], output: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(inputs), outputCol=output)
 
-
-def features_as_array(df: DataFrame, column: str = "features") -> Column:
-    """An ML vector column as ``array<double>``."""
-    return vector_to_array(F.col(column)).alias(column)

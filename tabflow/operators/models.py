@@ -269,10 +269,6 @@ def persist_for_tuning(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def prepare(df: DataFrame, spec: ModelSpec, seed: int = 42) -> tuple[DataFrame, DataFrame, Encoders]:
-    """Usable rows split by key, with encoders fitted on the training side."""
-    train, test = split_rows(usable_rows(df, spec), spec, seed)
-    return train, test, fit_encoders(train, spec)
 
 
 def with_folds(df: DataFrame, spec: ModelSpec, folds: int = 5, seed: int = 42) -> DataFrame:

@@ -1,0 +1,27 @@
+"""Range splits of a parallel database read, checked without a database."""
+
+from __future__ import annotations
+
+import re
+
+import pytest
+
+from tabflow.sources.jdbc import range_predicates
+
+
+def _holds(predicate: str, value) -> bool:
+    """Evaluate one of the generated WHERE clauses for a value (None is SQL NULL)."""
+    if predicate == "1=1":
+        return True
+    ok = True
+    for op, bound in re.findall(r"id (<|>=) (-?\d+)", predicate):
+        ok = ok and value is not None and (value < int(bound) if op == "<" else value >= int(bound))
+    return ok or ("IS NULL" in predicate and value is None)
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8])
+def test_every_value_falls_in_exactly_one_range(parts):
+    predicates = range_predicates("id", 100, 200, parts)
+    assert len(predicates) == parts
+    for value in [None, -5, 0, 99, 100, 150, 199, 200, 10**9]:
+        assert sum(_holds(p, value) for p in predicates) == 1, (value, predicates)
