@@ -46,3 +46,20 @@ def test_top_rows_ranks(spark):
     df = spark.createDataFrame([(3,), (1,), (2,), (3,)], "v int")
     got = [tuple(r) for r in ordering.top_rows(df, 3, [F.col("v").desc()]).orderBy("rank").collect()]
     assert got == [(1, 3), (2, 3), (3, 2)]
+
+
+def test_keys_at_positions_by_quantile_windows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "EXACT_WINDOW_ROWS", 50)
+    keys = [(i * 7919) % 100003 * 3 - 1000 for i in range(20000)]
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
+    ordered = sorted(keys)
+    positions = [1, 2, 50, 9999, 10000, 15001, 19999, 20000, 20001]
+    got = ordering.keys_at_positions(df, "k", positions)
+    assert got == {p: ordered[p - 1] for p in positions if p <= len(keys)}
+
+
+def test_keys_at_positions_text_and_nulls_are_numbered(spark):
+    text = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
+    assert ordering.keys_at_positions(text, "k", [1, 3]) == {1: "a", 3: "c"}
+    with_null = spark.createDataFrame([(3,), (None,), (1,)], "k long")
+    assert ordering.keys_at_positions(with_null, "k", [1, 2]) == {1: None, 2: 1}
