@@ -136,3 +136,19 @@ def test_restrict_to_source_keys_keeps_matching_rows(spark):
     src = spark.createDataFrame([(None,), (NAN,), (5.0,)], "k double")
     assert sorted(r.id for r in compare.restrict_to_source_keys(tgt, src, ["k"]).collect()) == [1, 3]
     assert compare.restrict_to_source_keys(tgt, src, ["k"], limit=1).count() == 4
+
+
+def test_strict_cast_error_shows_the_value(spark):
+    df = spark.createDataFrame([("12",), ("n/a",)], "age string")
+    with pytest.raises(Exception, match="n/a"):
+        cast_double(df, ["age"], strict=True).collect()
+
+
+def test_sql_parameters_are_bound(spark):
+    from tabflow.sources.sql import run_sql, select_all_ordered
+
+    spark.range(10).createOrReplaceTempView("ten_rows")
+    assert [r.id for r in run_sql(spark, select_all_ordered("ten_rows", "id DESC"), {"n": 3}).collect()] == [9, 8, 7]
+    assert run_sql(spark, select_all_ordered("ten_rows", "id", limit=False)).count() == 10
+    quoted = run_sql(spark, "SELECT :v AS v", {"v": "x' OR '1'='1"}).first().v
+    assert quoted == "x' OR '1'='1"

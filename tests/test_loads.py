@@ -75,3 +75,28 @@ def test_replay_equals_ten_sequential_loads(spark):
         current = current.unionByName(fresh)
         expected.append((b, fresh.count(), current.count()))
     assert [(r.batch, r.appended, r.table_rows) for r in reports] == expected
+
+
+def test_full_load_replaces_rows_and_schema(spark):
+    staged, _ = _tables(spark)
+    name = f"{fresh_database(spark, 'full')}.warehouse_listings"
+    overwrite_table(spark.createDataFrame([(1, "x")], "other int, columns string"), name)
+    first = loads.full_load(staged, name, percent=60)
+    assert first.columns == staged.columns
+    n = staged.count() * 60 // 100
+    ids = sorted(r.id for r in staged.select("id").collect())[:n]
+    first_rows = sorted(map(repr, first.collect()))
+    assert sorted(r.id for r in first.collect()) == ids
+    again = loads.full_load(staged, name, percent=60)
+    assert sorted(map(repr, again.collect())) == first_rows
+
+
+def test_strict_load_appends_null_rows_on_every_run(spark):
+    staged, wh = _tables(spark, "odd")
+    name = _copy(spark, wh, "strict")
+    six = LISTING_DATA_COLUMNS
+    with_null = staged.where(" OR ".join(f"{c} IS NULL" for c in six))
+    first = loads.incremental_load(staged, name, null_safe=False, percent=None)
+    second = loads.incremental_load(staged, name, null_safe=False, percent=None)
+    assert second.appended == with_null.count() > 0
+    assert first.appended >= second.appended
