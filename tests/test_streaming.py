@@ -82,3 +82,29 @@ def test_dedupe_stream_drops_repeats_and_late_rows(spark, tmp_path):
         .select("k", F.to_timestamp("t").alias("t")).write.parquet(f"{src}/p2")
     jobs.dedupe_stream(stream(), ["k", "t"], "t", "1 day", out, cp).awaitTermination()
     assert sorted(r.k for r in spark.read.parquet(out).collect()) == [1, 2, 4]
+
+
+def test_csv_folder_ingest_of_split_files_matches_batch(spark, tmp_path):
+    from tabflow.sources import csv_lines
+    folder, staging, quarantine, cp = (str(tmp_path / x) for x in ("in", "staging", "quarantine", "cp"))
+    # Made-up exports: every seventh line has a bad integer, and one line is short
+    lines = [f"{'x' if i % 7 == 0 else i},2,3,Urban{'z' * (i % 13)},1999,{i}.5,D,2024-01-02 03:04:05"
+             for i in range(300)]
+    _write(f"{folder}/a.csv", LISTING_HEADER + "\n" + "\n".join(lines) + "\n1,2\n")
+    _write(f"{folder}/sub/b.csv", LISTING_HEADER + "\n" + "\n".join(lines[:120]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        for q in jobs.ingest_csv_folder(spark, folder, staging, quarantine, cp, files_per_batch=1):
+            q.awaitTermination()
+        parsed = csv_lines.parse_lines(csv_lines.read_lines(spark, folder))
+        want_loaded = {(r.file_name, r.line_no, r.SquareFeet)
+                       for r in csv_lines.loaded_listing_rows(parsed).collect()}
+        want_bad = {(r.file_name, r.line_no, r.reason) for r in csv_lines.rejected_listing_lines(parsed).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got_loaded = [(r.file_name, r.line_no, r.SquareFeet) for r in spark.read.parquet(staging).collect()]
+    got_bad = [(r.file_name, r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect()]
+    assert len(got_loaded) == len(want_loaded) == 300 - 43 + 120 - 18 and set(got_loaded) == want_loaded
+    assert len(got_bad) == len(want_bad) and set(got_bad) == want_bad
+    assert ("a.csv", 302, "field_count") in want_bad and ("a.csv", 2, "bad_integer") in want_bad
