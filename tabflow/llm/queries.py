@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.languages import fit_languages, identify_languages
+from tabflow.llm.licenses import scan_licenses
+from tabflow.llm.mixing import mix_sources
 from tabflow.llm.quality import fit_quality, score_quality
 from tabflow.llm.sampling import remainder
 from tabflow.llm.tokens import count_tokens
@@ -53,3 +55,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
     )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words the training mix takes of every document, and when."""
+    return mix_sources(_table(spark, root, "documents"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return scan_licenses(_table(spark, root, "documents"))
