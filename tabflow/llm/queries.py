@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.llm.contamination import find_contamination, is_contaminated
 from tabflow.llm.languages import fit_languages, identify_languages
 from tabflow.llm.licenses import scan_licenses
 from tabflow.llm.mixing import mix_sources
@@ -65,3 +66,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return scan_licenses(_table(spark, root, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages in every document, and whether they taint it."""
+    found = find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", "n_items",
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        is_contaminated().alias("contaminated"),
+    )
