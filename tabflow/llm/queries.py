@@ -18,6 +18,8 @@ from tabflow.llm.mixing import mix_sources
 from tabflow.llm.quality import fit_quality, score_quality
 from tabflow.llm.sampling import remainder
 from tabflow.llm.tokens import count_tokens
+from tabflow.llm.warc import read_archives, write_archives
+from tabflow.session import scratch_path
 
 #: A document is good from this score on.
 GOOD_SCORE = 0.7
@@ -76,3 +78,13 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         is_contaminated().alias("contaminated"),
     )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, read the archives back and list their records."""
+    path = scratch_path(spark, "archives")
+    write_archives(_table(spark, root, "pages"), path)
+    return read_archives(spark, path).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
