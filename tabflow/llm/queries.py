@@ -15,6 +15,7 @@ from tabflow.llm.contamination import find_contamination, is_contaminated
 from tabflow.llm.languages import fit_languages, identify_languages
 from tabflow.llm.licenses import scan_licenses
 from tabflow.llm.mixing import mix_sources
+from tabflow.llm.neardups import near_duplicates
 from tabflow.llm.quality import fit_quality, score_quality
 from tabflow.llm.sampling import remainder
 from tabflow.llm.tokens import count_tokens
@@ -88,3 +89,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of documents that share 85% of their 3-word shingles."""
+    return near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
