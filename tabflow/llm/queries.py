@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.contamination import find_contamination, is_contaminated
+from tabflow.llm.embeddings import near_duplicate_vectors
 from tabflow.llm.languages import fit_languages, identify_languages
 from tabflow.llm.licenses import scan_licenses
 from tabflow.llm.mixing import mix_sources
@@ -94,3 +95,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of documents that share 85% of their 3-word shingles."""
     return near_duplicates(_table(spark, root, "documents"), shingle_words=3, percent=85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.9 or more."""
+    return near_duplicate_vectors(_table(spark, root, "embeddings"))
