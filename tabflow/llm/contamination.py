@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabflow.llm.bitfilter import bit_table, may_hold
 from tabflow.llm.textarrays import (
     ALPHANUMERIC, blocks, lower_ascii, ngram_hashes, sliding_minimum, words,
 )
@@ -30,7 +31,7 @@ GRAM = 7
 IN_WINDOW = 0
 
 _SIDE = WINDOW - GRAM
-_FILTER_WORDS = 1 << 18
+_FILTER_SLOTS = 1 << 18
 
 _FINGERPRINT = "struct<gram:bigint,words:int,at:bigint,before:array<bigint>,after:array<bigint>>"
 
@@ -57,12 +58,7 @@ def find_contamination(
     items = materialize(_fingerprints(benchmark, item_column, text_column, None, None), "benchmark")
     items = items.select(F.col("id").alias("item"), F.inline("fingerprints"))
     short = [r.words for r in items.where(F.col("words") != IN_WINDOW).select("words").distinct().collect()]
-    known = np.zeros(_FILTER_WORDS, np.uint64)
-    bits = items.groupBy(F.col("gram").bitwiseAND(_FILTER_WORDS - 1).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(gram, 58) as int))")).alias("bits")
-    )
-    for row in bits.collect():  # at most _FILTER_WORDS rows
-        known[row.word] = np.int64(row.bits).astype(np.uint64)
+    known = bit_table(items, "gram", _FILTER_SLOTS)
     scanned = materialize(_fingerprints(docs, id_column, text_column, known, short), "fingerprints")
 
     found = scanned.where(F.size("fingerprints") > 0).select("id", F.inline("fingerprints"))
@@ -118,7 +114,7 @@ def _fingerprints(
                 found = words(block, ALPHANUMERIC, lower_ascii(block.data))
                 at, lengths, grams = _choose(found.hashes, found.offsets, short)
                 if known is not None:
-                    hit = known[grams & np.uint64(_FILTER_WORDS - 1)] >> (grams >> np.uint64(58)) & np.uint64(1) > 0
+                    hit = may_hold(known, grams)
                     at, lengths, grams = at[hit], lengths[hit], grams[hit]
                 order = np.argsort(at, kind="stable")
                 at, lengths, grams = at[order], lengths[order], grams[order]

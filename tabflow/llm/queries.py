@@ -18,6 +18,7 @@ from tabflow.llm.licenses import scan_licenses
 from tabflow.llm.mixing import mix_sources
 from tabflow.llm.neardups import near_duplicates
 from tabflow.llm.quality import fit_quality, score_quality
+from tabflow.llm.repeats import remove_repeats
 from tabflow.llm.sampling import remainder
 from tabflow.llm.tokens import count_tokens
 from tabflow.llm.warc import read_archives, write_archives
@@ -100,3 +101,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and components of embeddings with a cosine of 0.9 or more."""
     return near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier are removed."""
+    return remove_repeats(_table(spark, root, "documents")).drop("kept")
