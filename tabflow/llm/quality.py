@@ -94,19 +94,36 @@ def score_quality(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
-                features, lengths, offsets = line_features(block)
-                good = good_lines(model, features, offsets)
-                total = np.add.reduceat(good * lengths, offsets[:-1]) / np.add.reduceat(lengths, offsets[:-1])
-                ids = batch.column(0).slice(block.first_row, len(block))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.clip(total, 0, 1), pa.float64())], names=[id_column, "score"]
-                )
+            scores = pa.array(text_scores(model, batch.column(1)), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=[id_column, "score"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
     return docs.select(id_column, text_column).mapInArrow(score, f"`{id_column}` {id_type}, score double")
 
 
+def keep_good(
+    docs: DataFrame, model: QualityModel, least_score: float, text_column: str = "text"
+) -> DataFrame:
+    """Rows of ``docs`` whose text scores at least ``least_score``, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(text_scores(model, batch.column(text_column)) >= least_score))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def text_scores(model: QualityModel, texts: pa.Array) -> np.ndarray:
+    """Length-weighted share of good lines of each text."""
+    scores = [np.empty(0)]
+    for block in blocks(texts):
+        features, lengths, offsets = line_features(block)
+        good = good_lines(model, features, offsets)
+        total = np.add.reduceat(good * lengths, offsets[:-1]) / np.add.reduceat(lengths, offsets[:-1])
+        scores.append(np.clip(total, 0, 1))
+    return np.concatenate(scores)
+
+
 def line_features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features of all lines of a block, their lengths, and each text's first line.
 

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.bitfilter import bit_table, may_hold
 from tabflow.llm.suffixes import LENGTH, has_earlier_copy
-from tabflow.llm.textarrays import Block, blocks, prefix_sums, sliding_minimum, span_hashes
+from tabflow.llm.textarrays import Block, blocks, prefix_sums, rolling_hashes, sliding_minimum, span_hashes
 from tabflow.session import materialize
 
 _GRAM = 32
 _FILTER_SLOTS = 1 << 20
-_SORT_BYTES = 1 << 23
+_SORT_BYTES = 1 << 22
+_SLOT_BITS = 23
 
 #: Buckets of more different texts than this are spread by whole strings instead.
 CROWDED = 100_000
@@ -38,7 +39,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     text is empty, texts under 100 bytes stay whole. Ids must be unique integers.
 
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes),
-    ``kept_sha256`` (of the remaining bytes) and ``kept`` (the remaining bytes).
+    ``kept_sha256`` (of the remaining bytes) and ``kept`` (the remaining text, without
+    characters that were cut in two).
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     anchors = texts.mapInArrow(_scan(None), "anchor long")
@@ -75,7 +77,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
     )
     result = texts.join(spans, "id", "left").select("id", "text", "starts", "stops").mapInArrow(
-        _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+        _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
     )
     return result.withColumnRenamed("id", id_column)
 
@@ -91,8 +93,7 @@ def _runs(block: Block) -> tuple[np.ndarray, ...]:
     if size < LENGTH:
         return (*(np.empty(0, np.int64) for _ in range(2)), *(np.empty(0, np.uint64) for _ in range(2)), np.empty(0, np.int64))
     sums = prefix_sums(block.data)
-    at = np.arange(size - _GRAM + 1)
-    smallest = sliding_minimum(span_hashes(sums, at, at + _GRAM), LENGTH - _GRAM + 1)
+    smallest = sliding_minimum(rolling_hashes(sums, _GRAM), LENGTH - _GRAM + 1)
     valid = np.zeros(size + 1, np.int8)
     lengths = np.diff(block.offsets)
     long = lengths >= LENGTH
@@ -191,11 +192,17 @@ def _earlier_spans(table: pa.Table) -> pa.RecordBatch:
     step = np.arange(len(row)) - np.repeat(np.cumsum(counts, dtype=np.int64) - counts, counts)
     at = (np.cumsum(lengths) - lengths)[row] + step
     place = start[row] + step
-    order = np.empty(len(row), np.int64)
-    order[np.lexsort((place, ids[row]))] = np.arange(len(row))
+    if len(row):  # a string whose hash slot is its own has no copy; only the others are sorted
+        slots = rolling_hashes(prefix_sums(text), LENGTH)[at] >> np.uint64(64 - _SLOT_BITS)
+        alike = np.bincount(slots.view(np.int64), minlength=1 << _SLOT_BITS)[slots] > 1
+        row, at, place = row[alike], at[alike], place[alike]
+    by_place = np.lexsort((start, ids))
+    earliest = np.empty(len(ids), np.int64)
+    earliest[by_place] = np.cumsum(counts[by_place], dtype=np.int64) - counts[by_place]
+    order = earliest[row] + place - start[row]
     copied = np.flatnonzero(has_earlier_copy(text, at, order)) if len(row) else np.empty(0, np.int64)
     first = np.ones(len(copied), bool)
-    first[1:] = (np.diff(copied) != 1) | (row[copied[1:]] != row[copied[:-1]])
+    first[1:] = np.diff(at[copied]) != 1
     last = np.append(first[1:], True)[: len(copied)]
     return pa.RecordBatch.from_arrays(
         [pa.array(ids[row[copied[first]]]), pa.array(place[copied[first]]), pa.array(place[copied[last]] + LENGTH)],
@@ -221,7 +228,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     end = b
                     spans += 1
             kept = b"".join([*kept, data[end:]])
-            rows.append((key.as_py(), len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
-        types = [pa.int64()] * 4 + [pa.string(), pa.binary()]
+            rows.append((key.as_py(), len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
+        types = [pa.int64()] * 4 + [pa.string()] * 2
         columns = list(zip(*rows)) or [[]] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)

@@ -28,8 +28,11 @@ def has_earlier_copy(text: np.ndarray, at: np.ndarray, order: np.ndarray) -> np.
     Orders are distinct and not negative.
     """
     residue = at % 3
-    wanted = np.unique(np.concatenate([at + step for step in range(3)]))
-    wanted = wanted[(wanted % 3 <= _COVER[-1]) & (wanted + _RANKED <= len(text))]
+    wanted = np.zeros(len(text), bool)
+    for step in range(3):
+        places = at + step
+        wanted[places[places % 3 <= _COVER[-1]]] = True
+    wanted[len(text) - _RANKED + 1 :] = False
     ranks = _cover_ranks(text, wanted)
     found = np.zeros(len(at), bool)
     for a, b in ((0, 1), (0, 2), (1, 2)):  # each also compares a residue with itself
@@ -39,34 +42,49 @@ def has_earlier_copy(text: np.ndarray, at: np.ndarray, order: np.ndarray) -> np.
             continue
         start = at[some]
         # Steps that fit both residues fit each of them with itself.
-        key = ranks[np.searchsorted(wanted, start + step)].astype(np.uint64)
+        key = ranks[start + step].astype(np.uint64)
         beside = [*range(step), *range(step + _RANKED, LENGTH)]
         for offset in beside:
             key = key << np.uint64(8) | text[start + offset]
-        by_key = np.lexsort((order[some], key))
-        same = key[by_key[1:]] == key[by_key[:-1]]
-        found[some[by_key[1:][same]]] = True
+        by_key = np.argsort(key)
+        key, some = key[by_key], some[by_key]
+        new = np.ones(len(key), bool)
+        new[1:] = key[1:] != key[:-1]
+        groups = np.flatnonzero(new)
+        least = np.repeat(np.minimum.reduceat(order[some], groups), np.diff(np.append(groups, len(key))))
+        found[some[order[some] > least]] = True
     return found
 
 
 def _cover_ranks(text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Ranks of the ``_RANKED`` bytes at the wanted sampled positions.
+    """By position, ranks of the ``_RANKED`` bytes at the wanted sampled positions.
 
     The sample is closed under steps of 3, so ranks of 6 bytes give those of 12, 24, 48
     and 96. Each length is ranked only where the next one needs it.
     """
-    places, length = [wanted], _RANKED
+    levels, length = [wanted], _RANKED
     while length > 6:
         length //= 2
-        places.append(np.union1d(places[-1], places[-1] + length))
-    lowest = places.pop()
-    key = np.zeros(len(lowest), np.uint64)
+        below = levels[-1].copy()
+        below[length:] |= levels[-1][:-length]
+        levels.append(below)
+    ranks = np.zeros(len(text), np.uint32)
+    places = np.flatnonzero(levels.pop())
+    key = np.zeros(len(places), np.uint64)
     for offset in range(6):
-        key = key << np.uint64(8) | text[lowest + offset]
-    ranks = np.unique(key, return_inverse=True)[1]
-    while places:
-        upper = places.pop()
-        left, right = (ranks[np.searchsorted(lowest, upper + x)].astype(np.uint64) for x in (0, length))
-        ranks = np.unique(left << np.uint64(32) | right, return_inverse=True)[1]
-        lowest, length = upper, length * 2
+        key = key << np.uint64(8) | text[places + offset]
+    ranks[places] = _dense_ranks(key)
+    while levels:
+        places = np.flatnonzero(levels.pop())
+        ranks[places] = _dense_ranks(ranks[places].astype(np.uint64) << np.uint64(32) | ranks[places + length])
+        length *= 2
+    return ranks
+
+
+def _dense_ranks(key: np.ndarray) -> np.ndarray:
+    by_key = np.argsort(key)
+    new = np.zeros(len(key), np.uint32)
+    new[1:] = key[by_key[1:]] != key[by_key[:-1]]
+    ranks = np.empty(len(key), np.uint32)
+    ranks[by_key] = np.cumsum(new, dtype=np.uint32)
     return ranks

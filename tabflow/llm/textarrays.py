@@ -83,6 +83,17 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of the ``width`` bytes at every position, equal for equal bytes."""
+    count = max(0, len(sums) - width)
+    values = sums[width : width + count] - sums[:count]
+    values *= _powers(len(sums) - 1)[1][:count]
+    values ^= values >> np.uint64(32)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(29)
+    return values
+
+
 @dataclass
 class Words:
     """Words of a block: byte spans, hashes, and the first word of every text."""
