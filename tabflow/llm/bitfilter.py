@@ -15,9 +15,9 @@ def bit_table(keys: DataFrame, column: str, slots: int) -> np.ndarray:
     """Table of ``slots`` words (a power of two) with a bit set for every key."""
     bits = keys.groupBy(F.col(column).bitwiseAND(slots - 1).alias("slot")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, 58) as int))")).alias("bits")
-    ).toPandas()  # at most a row per slot
+    ).toArrow()  # at most a row per slot
     table = np.zeros(slots, np.uint64)
-    table[bits["slot"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    table[bits["slot"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     return table
 
 
