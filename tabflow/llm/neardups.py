@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.llm.bitfilter import bit_table, may_hold
 from tabflow.llm.groups import block_pairs, connected_components, whole_groups
 from tabflow.llm.textarrays import BETWEEN_SPACES, blocks, lower_ascii, mix, ngram_hashes, words
 from tabflow.session import materialize
@@ -29,6 +30,7 @@ BAND_HASHES = 6
 MISS = 1e-6
 _STEP = 32
 _BLOCK_ROWS = 2048
+_FILTER_SLOTS = 1 << 20
 
 _RANDOM = np.random.Generator(np.random.PCG64(41)).integers(0, 1 << 32, (2, BANDS * BAND_HASHES, 1), dtype=np.uint32)
 
@@ -68,8 +70,8 @@ def near_duplicates(
     )
     nearby = materialize(nearby.select("id", F.col("component").alias("group")), "groups")
     sizes = nearby.groupBy("group").agg(F.count("*").alias("rows"))
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sets = _sets(nearby.join(texts, "id"), shingle_words)
+    members = bit_table(nearby.select(F.xxhash64("id").alias("key")), "key", _FILTER_SLOTS)
+    sets = _sets(docs, members, shingle_words, id_column, text_column).join(nearby, "id")
     links = block_pairs(sets, sizes, _BLOCK_ROWS).select(
         "group", "first", "second", "id", "block", "shingles"
     ).mapInArrow(_linker(percent), "a long, b long")
@@ -146,17 +148,23 @@ def _signatures(docs: DataFrame, shingle_words: int, id_column: str, text_column
     )
 
 
-def _sets(rows: DataFrame, shingle_words: int) -> DataFrame:
+def _sets(
+    docs: DataFrame, members: np.ndarray, shingle_words: int, id_column: str, text_column: str
+) -> DataFrame:
+    """Shingle sets of the documents that the bit table of ids lets through."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(members, batch.column(2).to_numpy().view(np.uint64))))
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                sets = [x.tobytes() for x in _shingle_sets(part.column(2), shingle_words)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(sets, pa.binary())], names=["id", "group", "shingles"]
-                )
+                sets = [x.tobytes() for x in _shingle_sets(part.column(1), shingle_words)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    return rows.select("id", "group", "text").mapInArrow(scan, "id long, group long, shingles binary")
+    key = F.col(id_column).cast("long").alias("id")
+    return docs.select(key, F.col(text_column).alias("text")).select("id", "text", F.xxhash64("id")).mapInArrow(
+        scan, "id long, shingles binary"
+    )
 
 
 def _linker(percent: int):
