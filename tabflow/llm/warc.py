@@ -1,7 +1,7 @@
 """Web archives (WARC 1.1) written and read by Spark, one chunk of a record at a time.
 
 Archives are written through Spark's text writer and read through its text reader,
-so any file system Spark reaches will do, and large archives are read in splits. A
+so any file system Spark reaches will do. Each task writes one compressed archive. A
 payload longer than a chunk becomes a segmented record, as the format provides for:
 a first part and continuations, each a row with the record's id and a chunk number.
 Reading passes such a record's chunks on in order and carries its digest along, so
@@ -40,7 +40,7 @@ def write_archives(
     payload_column: str = "html",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> None:
-    """Write a record for each row of ``pages`` to archives in the folder ``path``.
+    """Write a record for each row of ``pages`` to gzipped archives in the folder ``path``.
 
     A null payload is empty, a null address is left out. Of the rows with equal
     payloads of at least ``SHARED_FROM_BYTES``, the one with the largest id is written
@@ -76,7 +76,7 @@ def write_archives(
     parts = records.select(F.col("id").cast("string"), "url", "payload", F.col("holder").cast("string"))
     parts.mapInArrow(write, "value binary").select(F.col("value").cast("string")).write.option(
         "lineSep", _END.decode()
-    ).text(path)
+    ).option("compression", "gzip").text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Round trips through archives, with payloads that look like archives themselves."""
 
+import gzip
 import hashlib
 
 import pytest
@@ -40,6 +41,6 @@ def test_damaged_archive_is_noticed(spark, tmp_path):
     write_archives(pages.coalesce(1), str(tmp_path / "whole"))
     (file,) = (tmp_path / "whole").glob("part-*")
     (tmp_path / "damaged").mkdir()
-    (tmp_path / "damaged" / "part-0.txt").write_bytes(file.read_bytes().replace(b"some", b"same"))  # made up damage
+    (tmp_path / "damaged" / "part-0.txt").write_bytes(gzip.decompress(file.read_bytes()).replace(b"some", b"same"))  # made up damage
     with pytest.raises(Exception, match="digest"):
         read_archives(spark, str(tmp_path / "damaged")).count()
