@@ -110,7 +110,7 @@ def mix_sources(
             F.when(F.col("first") > 0, _due(F.col("offset"))).alias("position"),
             F.when(F.col("second") > 0, _due(F.col("offset") + F.col("source_size"))).alias("second_position"),
         )
-        .orderBy(F.col("position").asc_nulls_last())
+        .orderBy(F.col("position").asc_nulls_last(), id_column)
     )
 
 
