@@ -157,13 +157,13 @@ def range_by_key(df: DataFrame, key: str, lo: int, hi: int, start: int = 1, name
     cond = F.lit(True)
     if a >= 1:
         if a not in cuts:
-            return with_row_index(df.limit(0), [key], name=name, start=lo + 1)
+            return with_row_index(df.limit(0), [key], name=name, start=max(lo + 1, start))
         cond = cond & (F.col(key) > F.lit(cuts[a]))
     if b < 1:
         cond = F.lit(False)
     elif b in cuts:
         cond = cond & (F.col(key) <= F.lit(cuts[b]))
-    return with_row_index(df.where(cond), [key], name=name, start=lo + 1)
+    return with_row_index(df.where(cond), [key], name=name, start=max(lo + 1, start))
 
 
 def slice_rows(df: DataFrame, index: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
