@@ -23,7 +23,7 @@ from tabflow.llm.textarrays import Block, blocks, prefix_sums, rolling_hashes, s
 from tabflow.session import materialize
 
 _GRAM = 32
-_FILTER_SLOTS = 1 << 20
+_FILTER_SLOTS = 1 << 21
 _SORT_BYTES = 1 << 22
 _SLOT_BITS = 23
 
