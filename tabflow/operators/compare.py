@@ -84,27 +84,16 @@ def new_rows(
     return left.join(right, cond, "left_anti").select(*[F.col(f"`{c}`") for c in source.columns])
 
 
-# Most distinct keys of a small source that may be broadcast to prune a target
-BROADCAST_KEY_LIMIT = 1_000_000
+def restrict_to_source_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target rows whose ``keys`` occur in ``source``.
 
-
-def restrict_to_source_keys(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                            limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
-    """Target rows whose ``keys`` occur in ``source``, when the source is small.
-
-    The source is checked to hold at most ``limit`` rows (a count that stops
-    after ``limit + 1``); its distinct keys are then broadcast and the target
-    is pruned by a map-side semi join, so a small micro-batch compared with a
-    large table never shuffles the table. A larger source leaves the target
-    as it is.
+    Spark broadcasts the source's distinct keys when their size in bytes allows it, so a
+    small micro-batch compared with a large table never shuffles the table.
     """
-    if source.limit(limit + 1).count() > limit:
-        return target
     source_keys = source.select(*_key_columns(source, keys, "_s", True)).dropDuplicates()
     with_keys = target.select("*", *_key_columns(target, keys, "_t", True))
     cond = reduce(lambda a, b: a & b, [with_keys["_t" + n[2:]] == source_keys[n] for n in source_keys.columns])
-    return with_keys.join(F.broadcast(source_keys), cond, "left_semi").select(
-        *[F.col(f"`{c}`") for c in target.columns])
+    return with_keys.join(source_keys, cond, "left_semi").select(*[F.col(f"`{c}`") for c in target.columns])
 
 
 def new_rows_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:

@@ -131,29 +131,24 @@ def fit_encoders(train: DataFrame, spec: ModelSpec) -> Encoders:
     return Encoders(spec, indexers, label)
 
 
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text) / (1024 * 1024))
+# Memory for one task's split statistics. Trees draw their random features in an order that
+# depends on it, so it is the same on every cluster; eight fits at once fit a 1 GB heap.
+SPLIT_MEMORY_MB = 32
 
+# Training rows per partition. Bootstrap samples are drawn by partition.
+ROWS_PER_PARTITION = 250_000
 
-def split_memory_mb(spark: SparkSession) -> int:
-    """Memory for one task's forest split statistics, from the executor's size.
 
-    A quarter of the executor heap is shared by the tasks that run on it at
-    once; Spark's default of 256 MB per task is the ceiling. Only how many
-    tree nodes are split per pass over the data depends on it, not the model.
+def in_fixed_partitions(encoded: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Features, label and fold of the training rows, dealt the same way on every cluster.
+
+    Partitions and the order inside them depend on the rows alone, so a forest fitted
+    with one seed doesn't change with the number or size of executors.
     """
-    conf = spark.sparkContext.getConf()
-    heap = _memory_mb(conf.get("spark.executor.memory", conf.get("spark.driver.memory", "1g")))
-    if spark.sparkContext.master.startswith("local"):
-        heap = _memory_mb(conf.get("spark.driver.memory", "1g"))
-        cores = spark.sparkContext.defaultParallelism
-    else:
-        cores = int(conf.get("spark.executor.cores", "1"))
-    return int(min(256, max(16, heap // 4 // max(1, cores))))
+    order = [F.col(f"`{c}`") for c in (spec.key, spec.target, *spec.features)]
+    partitions = 8 + encoded.count() // ROWS_PER_PARTITION
+    kept = [c for c in ("features", "label", "fold") if c in encoded.columns]
+    return encoded.repartition(partitions, *order).sortWithinPartitions(*order).select(*kept)
 
 
 def forest(spec: ModelSpec, max_bins: int = 32, seed: int = 42, **params):
@@ -162,10 +157,8 @@ def forest(spec: ModelSpec, max_bins: int = 32, seed: int = 42, **params):
     # Remembering each row's tree node between passes halves the cost of deep
     # forests without changing the model; the cache is checkpointed to the
     # session's checkpoint folder every 10 passes.
-    est = cls(featuresCol="features", labelCol="label", seed=seed, maxBins=max_bins, cacheNodeIds=True)
-    spark = SparkSession.getActiveSession()
-    if spark is not None:
-        est = est.setMaxMemoryInMB(split_memory_mb(spark))
+    est = cls(featuresCol="features", labelCol="label", seed=seed, maxBins=max_bins, cacheNodeIds=True,
+              maxMemoryInMB=SPLIT_MEMORY_MB)
     if spec.task == "classification":
         est = est.setImpurity("gini")
     else:
@@ -194,9 +187,7 @@ def cross_validate(encoded_train: DataFrame, spec: ModelSpec, estimator, depths:
                         numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=42)
     model = cv.fit(encoded_train)
     metrics = list(model.avgMetrics)
-    larger = spec.task == "classification"
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i)) if larger else \
-        min(range(len(metrics)), key=lambda i: (metrics[i], i))
+    best = first_best(metrics, larger_is_better=spec.task == "classification")
     rows = []
     for i, params in enumerate(grid):
         named = {p.name: v for p, v in params.items()}
@@ -204,11 +195,19 @@ def cross_validate(encoded_train: DataFrame, spec: ModelSpec, estimator, depths:
     return model.bestModel, rows
 
 
+def first_best(scores: Sequence[float], larger_is_better: bool) -> int:
+    """Index of the best score, the first one when several are equal."""
+    return scores.index(max(scores) if larger_is_better else min(scores))
+
+
 def assemble_model(encoders: Encoders, fitted_forest) -> PipelineModel:
-    """One pipeline from raw features to a (decoded) prediction."""
+    """One pipeline from raw features to a (decoded) prediction.
+
+    The label indexer stays out: rows to score may hold labels unseen in training.
+    """
     stages = list(encoders.stages)
     if encoders.label is not None:
-        stages += [encoders.label, fitted_forest,
+        stages += [fitted_forest,
                    IndexToString(inputCol="prediction", outputCol="predicted_label", labels=encoders.classes)]
     else:
         stages += [fitted_forest]
@@ -219,7 +218,7 @@ def fit_model(train: DataFrame, spec: ModelSpec, encoders: Encoders | None = Non
     """Fit encoders and one forest on ``train``; returns (model, encoders)."""
     encoders = encoders or fit_encoders(train, spec)
     est = forest(spec, encoders.max_bins, seed, **params)
-    fitted = est.fit(encoders.encode_train(train))
+    fitted = est.fit(in_fixed_partitions(encoders.encode_train(train), spec))
     return assemble_model(encoders, fitted), encoders
 
 
@@ -256,19 +255,9 @@ def check_inputs(df: DataFrame, spec: ModelSpec) -> None:
         raise ValueError(f"input lacks the model's feature columns: {missing}")
 
 
-def persist_for_tuning(df: DataFrame) -> DataFrame:
-    """Cache the training set for the many fits of a tuning run.
-
-    A small input read as fewer partitions than the cluster has cores is
-    spread over all cores first, so that one fit is not a single task; a
-    large input keeps its partitioning.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
+def persist_for_tuning(encoded: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Cache the training set, dealt to fixed partitions, for the many fits of a tuning run."""
+    return in_fixed_partitions(encoded, spec).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def with_folds(df: DataFrame, spec: ModelSpec, folds: int = 5, seed: int = 42) -> DataFrame:

@@ -184,20 +184,36 @@ def position_slice(
     return slice_rows(with_row_index(df, order_by, name=name, start=start), name, lo, hi)
 
 
-def first_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
-    """The first ``n`` rows of an explicit order, or all rows when fewer.
+def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows by the named columns, ascending with nulls last, or all when fewer.
 
-    A small ``n`` is a top-k (``TakeOrderedAndProject``, at most ``n`` rows per
-    task); a large one numbers the rows and keeps positions up to ``n``.
+    Only the named columns are sorted; the row at position ``n`` then gives a cut that
+    filters the table. Of rows equal to the cut, as many stay as fill up ``n``.
     """
-    if n <= 10000:
-        return df.orderBy(*_sort_columns(order_by)).limit(n)
-    return position_slice(df, order_by, hi=n).drop("position")
+    if n <= 0:
+        return df.limit(0)
+    key = F.struct(*[x for c in order_by for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))])
+    numbered = with_row_index(df.select(key.alias("_key")), ["_key"])
+    cut = numbered.where(F.col("position") == n).select("_key")
+    first_equal = numbered.where(F.col("_key") == cut.scalar()).agg(F.min("position")).first()[0]
+    if first_equal is None:
+        return df
+    return df.where(key < cut.scalar()).unionAll(df.where(key == cut.scalar()).limit(n - first_equal + 1))
 
 
-def skip_rows(df: DataFrame, order_by: Sequence[Column | str], n: int = 1) -> DataFrame:
-    """All rows but the first ``n`` of the order, without a numbering column."""
-    return position_slice(df, order_by, lo=n, name="_skip_position").drop("_skip_position")
+def skip_first(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """All rows but the first of the order; of rows equal to it in every column, one goes.
+
+    The order must tell apart all rows that differ. The table is neither sorted nor
+    shuffled: one row is found as a top-1 and compared with the others.
+    """
+    first = df.orderBy(*_sort_columns(order_by)).limit(1)
+    renamed = F.broadcast(first.toDF(*[f"_first{i}" for i in range(len(df.columns))]))
+    same = F.lit(True)
+    for i, c in enumerate(df.columns):
+        same = same & F.col(f"`{c}`").eqNullSafe(F.col(f"_first{i}"))
+    others = df.join(renamed, same, "left_anti")
+    return others.unionAll(df.join(renamed, same, "left_semi").exceptAll(first))
 
 
 def top_rows(df: DataFrame, n: int, order_by: Sequence[Column | str], rank: str = "rank") -> DataFrame:
@@ -217,17 +233,14 @@ def prefix_scan(
     and a row with no earlier value gets null (``max``) or 0 (``sum``). Rows
     are sorted once across the cluster; each partition is scanned with a
     vectorized NumPy accumulate, and the totals of earlier partitions (one row
-    per partition) are combined in by broadcast. Timestamps are scanned as
-    microseconds and returned as timestamps.
+    per partition) are combined in by broadcast.
     """
     import numpy as np
 
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     cols = df.columns
-    is_ts = dict(df.dtypes)[value].startswith("timestamp")
-    as_number = F.unix_micros(F.col(value)).cast("double") if is_ts else F.col(value).cast("double")
-    work = (df.withColumn("_v", as_number)
+    work = (df.withColumn("_v", F.col(value).cast("double"))
             .orderBy(*_sort_columns(order_by))
             .withColumn("_part", F.spark_partition_id()))
     schema = StructType([*work.schema.fields, StructField("_local", DoubleType())])
@@ -260,7 +273,5 @@ def prefix_scan(
         combined = F.coalesce(F.col("_carry"), F.lit(0.0)) + F.coalesce(local, F.lit(0.0))
     else:
         combined = F.greatest(F.col("_carry"), local)
-    if is_ts:
-        combined = F.timestamp_micros(combined.cast("bigint"))
     return (scanned.join(F.broadcast(offsets), "_part")
             .select(*[F.col(f"`{c}`") for c in cols], combined.alias(name)))

@@ -2,10 +2,8 @@
 
 The sketches bound their memory whatever the table size:
 
-- ``frequent_values``: a Misra-Gries summary per partition (vectorized with
-  pandas over Arrow batches), merged by the mergeable-summaries rule. With
-  ``capacity`` counters every reported count is at most ``N / (capacity + 1)``
-  below the truth, and every value above that frequency is reported.
+- ``frequent_values``: Spark's ``approx_top_k``, tracking five times as many values
+  as it reports.
 - ``approx_quantiles``: Spark's ``percentile_approx``, whose rank error is at
   most ``1 / accuracy`` of the row count.
 - ``approx_distinct``: HyperLogLog++ (``approx_count_distinct``) over the
@@ -15,6 +13,7 @@ The sketches bound their memory whatever the table size:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,42 +24,26 @@ def _q(c: str) -> str:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """One row per column: column, type, rows, nulls, distinct_values (exact)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count_if(F.col(_q(c)).isNull()).alias(f"_n{i}"), F.count_distinct(F.col(_q(c))).alias(f"_d{i}")]
-    summary = df.agg(*aggs)
-    types = dict(df.dtypes)
-    rows = [F.struct(F.lit(c).alias("column"), F.lit(types[c]).alias("type"),
-                     F.col("_rows").cast("bigint").alias("rows"),
-                     F.col(f"_n{i}").cast("bigint").alias("nulls"),
-                     F.col(f"_d{i}").cast("bigint").alias("distinct_values"))
-            for i, c in enumerate(df.columns)]
-    return summary.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """One row per column: column, type, rows, nulls, distinct_values (exact).
+
+    Each column is counted on a scan of its own, by value first, so that repeated values
+    collapse before the shuffle.
+    """
+    def profile(name: str, kind: str) -> DataFrame:
+        values = df.groupBy(F.col(_q(name)).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        total = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+        nulls = F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
+        return values.agg(total.alias("rows"), nulls.alias("nulls"), F.count("v").alias("distinct_values")).select(
+            F.lit(name).alias("column"), F.lit(kind).alias("type"), "rows", "nulls", "distinct_values")
+
+    return reduce(DataFrame.unionAll, [profile(name, kind) for name, kind in df.dtypes])
 
 
 def frequent_values(df: DataFrame, column: str, capacity: int = 2000, name: str = "approx_rows") -> DataFrame:
-    """Approximate row counts of the frequent non-null values of ``column``."""
-    import pandas as pd
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["v"].dropna().value_counts()
-            counters = counters.add(counts, fill_value=0) if len(counters) else counts.astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        yield pd.DataFrame({"v": counters.index.astype(object), "c": counters.to_numpy(dtype="int64")})
-
-    partial = df.select(F.col(_q(column)).alias("v")).mapInPandas(summarize, "v string, c bigint")
-    merged = partial.groupBy("v").agg(F.sum("c").alias("c"))
-    cut_row = merged.orderBy(F.col("c").desc()).limit(capacity + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("c").alias("cut")).first()
-    cut = cut_row["cut"] if cut_row["n"] > capacity else 0
-    return (merged.select(F.col("v").alias(column), (F.col("c") - F.lit(cut)).cast("bigint").alias(name))
-            .where(F.col(name) > 0))
+    """Approximate row counts of the ``capacity`` most frequent non-null values of ``column``."""
+    c = F.col(_q(column))
+    top = df.where(c.isNotNull()).agg(F.expr(f"approx_top_k({_q(column)}, {capacity}, {5 * capacity})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias(column), F.col("t.count").alias(name))
 
 
 def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float], accuracy: int = 10000,

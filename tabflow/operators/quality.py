@@ -38,8 +38,10 @@ def late_rows(df: DataFrame, key: str = "id", at: str = "ListedAt", tolerance_se
 
     ``high`` is the running maximum of ``at`` over all earlier keys, computed
     as a distributed prefix scan; output: key, ``at`` and lateness_seconds.
+    Times are scanned as microseconds, which no session time zone shifts.
     """
-    scanned = prefix_scan(df.select(key, at), [key], at, "max", "_high", exclusive=True)
-    gap = F.unix_micros("_high") - F.unix_micros(F.col(at))
-    return (scanned.where(F.col(at).isNotNull() & F.col("_high").isNotNull() & (gap > tolerance_seconds * 1_000_000))
-            .select(key, at, F.floor(gap / 1_000_000).cast("bigint").alias("lateness_seconds")))
+    times = df.select(key, F.unix_micros(F.col(at)).alias("_at"))
+    scanned = prefix_scan(times, [key], "_at", "max", "_high", exclusive=True)
+    gap = F.col("_high").cast("bigint") - F.col("_at")
+    return (scanned.where(gap > tolerance_seconds * 1_000_000)
+            .select(key, F.timestamp_micros("_at").cast(df.schema[at].dataType).alias(at), F.floor(gap / 1_000_000).cast("bigint").alias("lateness_seconds")))

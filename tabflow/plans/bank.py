@@ -117,7 +117,7 @@ def row_positions(spark: SparkSession, root: str) -> DataFrame:
 def skip_first_row(spark: SparkSession, root: str) -> DataFrame:
     """All bank rows but the first in the total order, without numbering."""
     b = bank(spark, root)
-    return ordering.skip_rows(b, _total_order(b), 1)
+    return ordering.skip_first(b, _total_order(b))
 
 
 def rows_as_json(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

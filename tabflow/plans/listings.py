@@ -78,7 +78,7 @@ def first_n_by_order(spark: SparkSession, root: str, n: int | None = None) -> Da
     """The first n staging rows by ListedAt (nulls last), then id."""
     s = staged(spark, root)
     n = share(s.count(), 60) if n is None else n
-    return ordering.first_rows(s, n, [F.col("ListedAt").asc_nulls_last(), F.col("id").asc()])
+    return ordering.first_rows(s, n, ["ListedAt", "id"])
 
 
 def latest_by_id(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

@@ -151,14 +151,13 @@ def upsert_by_key(source: DataFrame, table: str, key: str = "id",
     """Merge ``source`` into ``table`` by key and write the result in its place.
 
     A key in the source takes its source row; a key only in the table keeps
-    its preferred row. The merge is stored once, then the table is replaced,
-    so the write never reads the table it overwrites.
+    its preferred row. The merge is written once, then takes the table's place.
     """
     spark = source.sparkSession
     target = read_table(spark, table)
     source_keys = source.select(F.col(f"`{key}`").alias("_k")).dropDuplicates()
     kept = target.join(source_keys, F.col(f"`{key}`") == F.col("_k"), "left_anti")
-    merged = materialize(source.unionByName(one_row_per_key(kept, key, preference)), "upsert")
+    merged = source.unionByName(one_row_per_key(kept, key, preference))
     target_keys = target.select(F.col(f"`{key}`").alias("_k")).dropDuplicates()
     counts = source_keys.join(target_keys.withColumn("_t", F.lit(1)), "_k", "left").agg(
         F.count_if(F.col("_t").isNotNull()).alias("replaced"), F.count_if(F.col("_t").isNull()).alias("inserted")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,11 @@ from tabflow.operators import metrics, models
 from tabflow.operators.features import with_split
 from tabflow.operators.models import EDUCATION_SPEC, PRICE_SPEC, ModelSpec
 from tabflow.plans.bank import bank, prospect_features, prospects
+from tabflow.operators.compare import new_rows_by_key
 from tabflow.plans.listings import staged
+from tabflow.plans.tables import WAREHOUSE, table
 from tabflow.reporting import report
-from tabflow.session import scratch_path
+from tabflow.session import checkpoint_root, scratch_path
 
 # Tree depth and count of a forest fitted without tuning (Spark's defaults)
 DEFAULT_FOREST = {"numTrees": 20, "maxDepth": 5}
@@ -114,13 +117,14 @@ def fit_forest_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class Tuned:
+    """A saved model's folder, the score of each grid point, and the scored held-out rows."""
+
     model_path: str
-    scores: list
+    scores: DataFrame
     predictions: DataFrame
-    metrics: dict
 
 
-_TUNED: dict = {}
+GRID_SCHEMA = "max_depth int, num_trees int, score double, best boolean"
 
 
 def tune_and_save(df: DataFrame, spec: ModelSpec, path: str, overwrite: bool = False,
@@ -133,7 +137,7 @@ def tune_and_save(df: DataFrame, spec: ModelSpec, path: str, overwrite: bool = F
     """
     rows, encoders = _encoded(df, spec)
     train = rows.where(F.col("split") == "train")
-    encoded = models.persist_for_tuning(models.with_folds(encoders.encode_train(train), spec, folds))
+    encoded = models.persist_for_tuning(models.with_folds(encoders.encode_train(train), spec, folds), spec)
     try:
         estimator = models.forest(spec, encoders.max_bins, seed=42)
         best, scores = models.cross_validate(encoded, spec, estimator, depths, tree_counts, folds, "fold",
@@ -149,23 +153,36 @@ def tune_and_save(df: DataFrame, spec: ModelSpec, path: str, overwrite: bool = F
     else:
         m = metrics.regression_metrics(scored, F.col("prediction"), F.col(spec.target)).first().asDict()
     report(f"train {spec.target}", **m, grid=scores)
-    return Tuned(path, scores, scored, m)
+    return Tuned(path, df.sparkSession.createDataFrame(scores, GRID_SCHEMA), scored)
 
 
 def tuned_model(spark: SparkSession, root: str, spec: ModelSpec) -> Tuned:
-    """The tuned model of ``spec`` over the dataset at ``root``, trained once per session."""
-    key = (id(spark.sparkContext), root.rstrip("/"), spec.target)
-    if key not in _TUNED:
-        source = bank(spark, root) if spec is EDUCATION_SPEC else staged(spark, root)
-        path = scratch_path(spark, f"model-{spec.target.lower()}")
-        _TUNED[key] = tune_and_save(source, spec, path)
-    return _TUNED[key]
+    """The tuned model of ``spec`` over the dataset at ``root``.
+
+    Its folder, under the session's checkpoint folder, is named by a digest of the usable
+    rows: jobs over the same rows share one model, and changed rows get a new one. The
+    grid's scores are written last, so a folder that has them is complete.
+    """
+    source = bank(spark, root) if spec is EDUCATION_SPEC else staged(spark, root)
+    usable = models.usable_rows(source, spec)
+    rows, digest = usable.agg(F.count(F.lit(1)), F.sum(
+        F.xxhash64(spec.key, spec.target, *spec.features).cast("decimal(20,0)"))).first()
+    folder = f"{checkpoint_root(spark).rstrip('/')}/{spec.target.lower()}-model-{rows}-{digest}"
+    try:
+        scores = spark.read.schema(GRID_SCHEMA).parquet(f"{folder}/scores")
+    except AnalysisException:
+        tuned = tune_and_save(source, spec, f"{folder}/model", overwrite=True)
+        tuned.scores.coalesce(1).write.parquet(f"{folder}/scores")
+        return tuned
+    test = models.split_rows(usable, spec)[1]
+    model = models.load_model(f"{folder}/model")
+    return Tuned(f"{folder}/model", scores, models.predict(model, test))
 
 
 def cross_validate_forest(spark: SparkSession, root: str) -> DataFrame:
     """Mean 5-fold accuracy of every grid point of the education forest, best marked."""
     tuned = tuned_model(spark, root, EDUCATION_SPEC)
-    return spark.createDataFrame(tuned.scores, "max_depth int, num_trees int, mean_accuracy double, best boolean")
+    return tuned.scores.withColumnRenamed("score", "mean_accuracy")
 
 
 def train_education_model(spark: SparkSession, root: str) -> DataFrame:
@@ -185,12 +202,6 @@ def save_and_reload_model(spark: SparkSession, root: str, path: str | None = Non
     fit = _fit_default(staged(spark, root), PRICE_SPEC)
     path = path or scratch_path(spark, "price-model")
     models.save_model(fit.model, path)
-    try:
-        models.save_model(fit.model, path)
-    except Exception:
-        pass
-    else:
-        raise RuntimeError(f"saving over {path} should have failed without overwrite")
     loaded = PipelineModel.read().session(models.new_session(spark)).load(path)
     test = fit.rows.where(F.col("split") == "test").drop("Price", "split")
     first = fit.model.transform(test).withColumnRenamed("prediction", "prediction_saved")
@@ -199,6 +210,38 @@ def save_and_reload_model(spark: SparkSession, root: str, path: str | None = Non
     return both.select("id", "prediction_saved", "prediction_loaded")
 
 
+def compare_scores(model: PipelineModel, held_out: DataFrame, newer: DataFrame,
+                   spec: ModelSpec = PRICE_SPEC) -> DataFrame:
+    """Errors of a regression model on held-out and on newer rows, a row for each set.
+
+    ``rmse_ratio`` is a set's error over the held-out error: well above 1, the model no
+    longer fits what arrives. Scores that are undefined, as over an empty set, are null.
+    """
+    def scored(rows: DataFrame, name: str) -> DataFrame:
+        found = metrics.regression_metrics(models.predict(model, rows), "prediction", spec.target)
+        return found.select(F.lit(name).alias("row_set"), "rows", "rmse", "r2")
+
+    held = scored(held_out, "held_out").first()
+    base = F.lit(held["rmse"]).cast("double")
+    both = held_out.sparkSession.createDataFrame([held], "row_set string, rows bigint, rmse double, r2 double")
+    return both.unionByName(scored(newer, "new")).withColumn("rmse_ratio", F.try_divide("rmse", base))
+
+
+def model_drift_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Whether a price model learned from the warehouse still fits newly staged listings.
+
+    The model is fitted on the warehouse's training rows, saved with its encoders and
+    loaded again; new listings are those whose id the warehouse lacks.
+    """
+    warehouse = table(spark, root, WAREHOUSE)
+    train, held_out = models.split_rows(models.usable_rows(warehouse, PRICE_SPEC), PRICE_SPEC)
+    model, _ = models.fit_model(train, PRICE_SPEC, numTrees=50, maxDepth=8)
+    path = path or scratch_path(spark, "price-model")
+    models.save_model(model, path)
+    newer = new_rows_by_key(models.usable_rows(staged(spark, root), PRICE_SPEC), warehouse)
+    return compare_scores(models.load_model(path), held_out, newer)
+
+
 def score_prospect_rows(model: PipelineModel, p: DataFrame, spec: ModelSpec = EDUCATION_SPEC) -> DataFrame:
     """prospect rows with ``scored``, ``missing_fields`` and ``prediction``.
 

@@ -7,6 +7,8 @@ just changed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,14 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def overwrite_table(df: DataFrame, name: str) -> None:
     """Create or replace a managed table with ``df``'s rows and schema.
 
-    ``df`` must not read the table it replaces; materialize it first.
+    The rows are written under a new name first, which then takes the old table's place.
+    A write that fails leaves the old table as it was, and ``df`` may read that table.
     """
-    df.write.mode("overwrite").saveAsTable(name)
+    spark = df.sparkSession
+    written = f"{name}_{uuid.uuid4().hex[:10]}"
+    df.write.saveAsTable(written)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
 
 
 def _check_same_names(df: DataFrame, target: list[str]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators.compare import LISTING_DATA_COLUMNS, new_rows
@@ -100,3 +101,13 @@ def test_strict_load_appends_null_rows_on_every_run(spark):
     second = loads.incremental_load(staged, name, null_safe=False, percent=None)
     assert second.appended == with_null.count() > 0
     assert first.appended >= second.appended
+
+
+def test_failed_overwrite_leaves_the_old_table(spark):
+    name = f"{fresh_database(spark, 'swap')}.t"
+    overwrite_table(spark.range(3), name)
+    with pytest.raises(Exception):
+        overwrite_table(spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), name)
+    assert read_table(spark, name).count() == 3
+    overwrite_table(read_table(spark, name).where("id > 0"), name)
+    assert sorted(r.id for r in read_table(spark, name).collect()) == [1, 2]

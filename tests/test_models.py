@@ -98,3 +98,44 @@ def test_csv_file_scores_like_the_table(spark, root, tmp_path):
     key = ["prospect_id", "scored", "prediction"]
     got = sorted(tuple(r) for r in from_csv.select(F.col("prospect_id").cast("bigint"), *key[1:]).collect())
     assert got == sorted(tuple(r) for r in from_table.select(*key).collect())
+
+
+def test_first_of_equal_scores_wins():
+    assert models.first_best([0.7, 0.9, 0.9], larger_is_better=True) == 1
+    assert models.first_best([3.0, 2.0, 2.0], larger_is_better=False) == 1
+
+
+@pytest.mark.parametrize("spec, name", [(models.PRICE_SPEC, "staged_listings"), (models.EDUCATION_SPEC, "bank_marketing")])
+def test_tuned_model_passes_and_reloads(spark, root, tmp_path, spec, name):
+    rows = spark.read.parquet(f"{root}/{name}.parquet")
+    tuned = training.tune_and_save(rows, spec, str(tmp_path / "m"), depths=(2, 10), tree_counts=(20,), folds=2)
+    scores = tuned.scores.collect()
+    assert [r.max_depth for r in scores if r.best] == [10] and len(scores) == 2
+    if spec.task == "regression":
+        assert metrics.regression_metrics(tuned.predictions, "prediction", "Price").first().r2 >= 0.70
+    else:
+        assert tuned.predictions.agg(F.avg((F.col("prediction") == F.col("education")).cast("int"))).first()[0] >= 0.70
+    again = models.predict(models.load_model(tuned.model_path), tuned.predictions.select(*rows.columns))
+    assert again.select("id", "prediction").exceptAll(tuned.predictions.select("id", "prediction")).isEmpty()
+
+
+def test_forest_does_not_depend_on_partitions_and_scores_unseen_labels(spark, root):
+    rows = spark.read.parquet(f"{dataset('sf0.001')}/bank_marketing.parquet")
+    train = models.usable_rows(rows, models.EDUCATION_SPEC)
+    forests = [models.fit_model(train.repartition(n), models.EDUCATION_SPEC, numTrees=5)[0] for n in (2, 11)]
+    assert forests[0].stages[-2].toDebugString.split("\n")[1:] == forests[1].stages[-2].toDebugString.split("\n")[1:]
+    unseen = train.limit(5).withColumn("education", F.lit("made-up label"))
+    assert all(r.prediction for r in models.predict(forests[0], unseen).collect())
+
+
+def test_drift_report_shows_shifted_prices(spark, root):
+    report = {r.row_set: r for r in training.model_drift_report(spark, root).collect()}
+    assert set(report) == {"held_out", "new"} and report["held_out"].r2 >= 0.65
+    assert report["held_out"].rmse_ratio == 1.0
+    staged = models.usable_rows(spark.read.parquet(f"{root}/staged_listings.parquet"), models.PRICE_SPEC)
+    model = models.fit_model(staged, models.PRICE_SPEC)[0]
+    shifted = staged.withColumn("Price", F.col("Price") * 2)  # made-up prices: the market doubled
+    drift = {r.row_set: r for r in training.compare_scores(model, staged, shifted).collect()}
+    assert drift["new"].rmse_ratio > 2 and drift["new"].r2 < drift["held_out"].r2
+    empty = {r.row_set: r for r in training.compare_scores(model, staged, staged.limit(0)).collect()}
+    assert tuple(empty["new"]) == ("new", 0, None, None, None)

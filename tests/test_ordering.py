@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.operators import ordering
+from tabflow.operators.quality import late_rows
 
 
 @pytest.mark.parametrize("parts", [1, 4, 9])
@@ -63,3 +64,30 @@ def test_keys_at_positions_text_and_nulls_are_numbered(spark):
     assert ordering.keys_at_positions(text, "k", [1, 3]) == {1: "a", 3: "c"}
     with_null = spark.createDataFrame([(3,), (None,), (1,)], "k long")
     assert ordering.keys_at_positions(with_null, "k", [1, 2]) == {1: None, 2: 1}
+
+
+def test_first_rows_and_skip_first_with_ties_and_nulls(spark):
+    rows = [(i % 4 or None, i % 3) for i in range(40)]
+    df = spark.createDataFrame(rows, "a long, b long").repartition(5)
+    ordered = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1]))
+    for n in (0, 1, 13, 38, 40, 50):
+        got = [tuple(r) for r in ordering.first_rows(df, n, ["a", "b"]).collect()]
+        assert sorted(got, key=str) == sorted(ordered[:n], key=str), n
+    left = [tuple(r) for r in ordering.skip_first(df, [F.col("a").asc_nulls_last(), "b"]).collect()]
+    assert sorted(left, key=str) == sorted(ordered[1:], key=str)
+
+
+def test_late_rows_do_not_depend_on_the_time_zone(spark):
+    # a made-up time in the hour that New York repeats in autumn
+    times = spark.createDataFrame([(1, 1_730_700_000), (2, 1_730_613_000), (3, 1_730_609_400)], "id long, s long")
+    rows = times.select("id", F.timestamp_seconds("s").alias("at"))
+    found = []
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            late = late_rows(rows, "id", "at", 3600).select("id", F.unix_seconds("at").alias("s"), "lateness_seconds")
+            found.append(sorted(tuple(r) for r in late.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert found[0] == found[1] == [(2, 1_730_613_000, 87_000), (3, 1_730_609_400, 90_600)]
