@@ -58,79 +58,16 @@ def with_row_index(
                     .cast("bigint").alias(name)))
 
 
-# Rows of a key window small enough to pick a position from by a bounded top-k
-EXACT_WINDOW_ROWS = 200_000
-# Accuracy of the quantile passes that narrow a key window (rank error 1e-4)
-WINDOW_ACCURACY = 10_000
-
-
-def _exact_keys_at_positions(df: DataFrame, key: str, wanted: list[int]) -> dict[int, object]:
-    numbered = with_row_index(df.select(key), [key], name="_pos")
-    rows = numbered.where(F.col("_pos").isin(wanted)).collect()
-    return {int(r["_pos"]): r[key] for r in rows}
-
-
 def keys_at_positions(df: DataFrame, key: str, positions: Sequence[int]) -> dict[int, object]:
-    """The values of a unique, non-null numeric ``key`` at 1-based positions of
-    ascending order. Positions past the end are absent.
-
-    No shuffle of the key column: each round is one aggregation pass that
-    brackets every wanted position with ``percentile_approx`` (rank error at
-    most 1/``WINDOW_ACCURACY`` of the window) and counts the keys below and
-    inside the bracket. Once a bracket holds at most ``EXACT_WINDOW_ROWS``
-    keys, the position is picked from it with a bounded top-k over a pushed-
-    down range filter. Only the brackets and the picked values reach the
-    driver. Other keys (text, or with nulls) are numbered exactly instead.
+    """The values of ``key`` at 1-based positions of ascending order, nulls first.
+
+    Only the key column is sorted, once for all positions. Positions past the end are absent.
     """
     wanted = sorted({int(p) for p in positions if p >= 1})
     if not wanted:
         return {}
-    c = F.col(key)
-    if dict(df.dtypes)[key] not in ("bigint", "int", "smallint", "tinyint", "double", "float"):
-        return _exact_keys_at_positions(df, key, wanted)
-    n, non_null, lo_all, hi_all = df.agg(F.count(F.lit(1)), F.count(c), F.min(c), F.max(c)).first()
-    if non_null != n:
-        return _exact_keys_at_positions(df, key, wanted)
-    wanted = [p for p in wanted if p <= n]
-    # per position: (keys below the window, window low, window high, keys in window)
-    windows = {p: (0, lo_all, hi_all, n) for p in wanted}
-    for _ in range(8):
-        wide = [p for p in wanted if windows[p][3] > EXACT_WINDOW_ROWS]
-        if not wide:
-            break
-        aggs = []
-        for i, p in enumerate(wide):
-            below, lo, hi, size = windows[p]
-            inside = (c >= F.lit(lo)) & (c <= F.lit(hi))
-            q = (p - below) / size
-            margin = 2.0 / WINDOW_ACCURACY
-            aggs.append(F.percentile_approx(F.when(inside, c), [max(0.0, q - margin), min(1.0, q + margin)],
-                                            WINDOW_ACCURACY).alias(f"b{i}"))
-        brackets = df.agg(*aggs).first()
-        counts = []
-        for i, p in enumerate(wide):
-            a, b = brackets[f"b{i}"]
-            counts += [F.count_if(c < F.lit(a)).alias(f"l{i}"), F.count_if((c >= F.lit(a)) & (c <= F.lit(b))).alias(f"m{i}")]
-        sizes = df.agg(*counts).first()
-        for i, p in enumerate(wide):
-            a, b = brackets[f"b{i}"]
-            below, inside = sizes[f"l{i}"], sizes[f"m{i}"]
-            if below < p <= below + inside and inside < windows[p][3]:
-                windows[p] = (below, a, b, inside)
-            else:
-                windows[p] = (windows[p][0], windows[p][1], windows[p][2], 0)
-    out: dict[int, object] = {}
-    fallback = [p for p in wanted if windows[p][3] == 0 or windows[p][3] > EXACT_WINDOW_ROWS]
-    for p in wanted:
-        if p in fallback:
-            continue
-        below, lo, hi, _ = windows[p]
-        row = (df.where((c >= F.lit(lo)) & (c <= F.lit(hi))).select(key)
-               .orderBy(c.asc()).offset(p - below - 1).limit(1).first())
-        out[p] = row[key]
-    if fallback:
-        out.update(_exact_keys_at_positions(df, key, fallback))
-    return out
+    numbered = with_row_index(df.select(key), [key], name="_pos")
+    return {int(r["_pos"]): r[key] for r in numbered.where(F.col("_pos").isin(wanted)).collect()}
 
 
 def head_by_key(df: DataFrame, key: str, n: int) -> DataFrame:

@@ -160,8 +160,9 @@ def prospect_schema_check(spark: SparkSession, root: str) -> DataFrame:
         asked = p.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
                                              for c in cat_present])).alias("e")).select("e.*")
         unseen = (asked.where(F.col("value").isNotNull())
+                  .groupBy("column", "value").agg(F.count(F.lit(1)).alias("prospects"))
                   .join(seen, ["column", "value"], "left_anti")
-                  .groupBy("column").agg(F.count(F.lit(1)).alias("unseen")))
+                  .groupBy("column").agg(F.sum("prospects").alias("unseen")))
     rows = []
     for c in EDUCATION_SPEC.features:
         if c in present:

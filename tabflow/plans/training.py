@@ -26,12 +26,15 @@ from tabflow.operators.models import EDUCATION_SPEC, PRICE_SPEC, ModelSpec
 from tabflow.plans.bank import bank, prospect_features, prospects
 from tabflow.operators.compare import new_rows_by_key
 from tabflow.plans.listings import staged
-from tabflow.plans.tables import WAREHOUSE, table
+from tabflow.plans.tables import CSV_LINES, WAREHOUSE, table
 from tabflow.reporting import report
 from tabflow.session import checkpoint_root, scratch_path
+from tabflow.sources.csv_lines import read_listing_lines
 
 # Tree depth and count of a forest fitted without tuning (Spark's defaults)
 DEFAULT_FOREST = {"numTrees": 20, "maxDepth": 5}
+# Those of a price model that is fitted without tuning but used for prices
+PRICE_FOREST = {"numTrees": 50, "maxDepth": 8}
 
 
 def _encoded(df: DataFrame, spec: ModelSpec):
@@ -235,32 +238,65 @@ def model_drift_report(spark: SparkSession, root: str, path: str | None = None)
     """
     warehouse = table(spark, root, WAREHOUSE)
     train, held_out = models.split_rows(models.usable_rows(warehouse, PRICE_SPEC), PRICE_SPEC)
-    model, _ = models.fit_model(train, PRICE_SPEC, numTrees=50, maxDepth=8)
+    model, _ = models.fit_model(train, PRICE_SPEC, **PRICE_FOREST)
     path = path or scratch_path(spark, "price-model")
     models.save_model(model, path)
     newer = new_rows_by_key(models.usable_rows(staged(spark, root), PRICE_SPEC), warehouse)
     return compare_scores(models.load_model(path), held_out, newer)
 
 
-def score_prospect_rows(model: PipelineModel, p: DataFrame, spec: ModelSpec = EDUCATION_SPEC) -> DataFrame:
-    """prospect rows with ``scored``, ``missing_fields`` and ``prediction``.
+def held_out_rows_seen_in_training(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out listings that equal training rows in all features and the price.
 
-    Numeric text is parsed (whole numbers, '.0' allowed); categories are used
-    as stored, unseen ones getting the unseen code. A prospect with any
-    missing feature is not scored. Every row goes through the model in one
-    map-only pass; missing inputs are filled for the pass and the prediction
-    masked afterwards.
+    They make a held-out score look better than the model is. Training rows are
+    grouped before the join, so a listing repeated many times is one row there.
+    """
+    train, held_out = models.split_rows(models.usable_rows(staged(spark, root), PRICE_SPEC), PRICE_SPEC)
+    compared = [*PRICE_SPEC.features, PRICE_SPEC.target]
+    copies = train.groupBy(*compared).agg(F.count(F.lit(1)).alias("training_copies"),
+                                          F.min("id").alias("first_training_id"))
+    return held_out.join(copies, compared).select("id", "training_copies", "first_training_id")
+
+
+def score_complete_rows(model: PipelineModel, rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    """Rows with ``scored``, ``missing_fields`` and ``prediction``.
+
+    A row with any missing feature is not scored. Every row goes through the
+    model in one map-only pass; missing inputs are filled for the pass and the
+    prediction masked afterwards.
     """
-    models.check_inputs(p, spec)
-    parsed = prospect_features(p)
     missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.features]),
                        lambda x: x.isNotNull())
-    flagged = parsed.withColumn("missing_fields", missing).withColumn("scored", F.size("missing_fields") == 0)
+    flagged = rows.withColumn("missing_fields", missing).withColumn("scored", F.size("missing_fields") == 0)
     filled = flagged.withColumns({
         c: (F.coalesce(F.col(c), F.lit("")) if c in spec.categorical else F.coalesce(F.col(c), F.lit(0.0)))
         for c in spec.features})
-    scored = models.predict(model, filled)
-    return scored.withColumn("prediction", F.when(F.col("scored"), F.col("prediction")))
+    return models.predict(model, filled).withColumn("prediction", F.when(F.col("scored"), F.col("prediction")))
+
+
+def price_csv_listings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """A predicted price beside the asking price of every line of the listing exports.
+
+    The model is fitted on the staged listings' training rows, saved with its
+    encoders and loaded again for scoring.
+    """
+    train, _ = models.split_rows(models.usable_rows(staged(spark, root), PRICE_SPEC), PRICE_SPEC)
+    model, _ = models.fit_model(train, PRICE_SPEC, **PRICE_FOREST)
+    path = path or scratch_path(spark, "price-model")
+    models.save_model(model, path)
+    listings = read_listing_lines(table(spark, root, CSV_LINES))
+    scored = score_complete_rows(models.load_model(path), listings, PRICE_SPEC)
+    return scored.select("file_name", "line_no", "Price", "scored", "prediction")
+
+
+def score_prospect_rows(model: PipelineModel, p: DataFrame, spec: ModelSpec = EDUCATION_SPEC) -> DataFrame:
+    """Prospect rows with ``scored``, ``missing_fields`` and ``prediction``.
+
+    Numeric text is parsed (whole numbers, '.0' allowed); categories are used
+    as stored, unseen ones getting the unseen code.
+    """
+    models.check_inputs(p, spec)
+    return score_complete_rows(model, prospect_features(p), spec)
 
 
 def score_prospects(spark: SparkSession, root: str, set_aside: str | None = None) -> DataFrame:
@@ -308,6 +344,14 @@ FROM staged_listings s JOIN d ON s.Neighborhood = d.Neighborhood
 WHERE s.SquareFeet IS NOT NULL AND s.Bedrooms IS NOT NULL AND s.Bathrooms IS NOT NULL AND s.YearBuilt IS NOT NULL
 """
 
+SEEN_IN_TRAINING_SQL = f"""
+WITH b AS (SELECT *, {_SIDE} AS split FROM staged_listings
+           WHERE {_HOUSE_COMPLETE} AND Price IS NOT NULL AND NOT isnan(Price))
+SELECT h.id, count(*) AS training_copies, min(t.id) AS first_training_id
+FROM b h JOIN b t USING (SquareFeet, Bedrooms, Bathrooms, YearBuilt, Neighborhood, Price)
+WHERE h.split = 'test' AND t.split = 'train' GROUP BY h.id
+"""
+
 PRICE_FEATURES_SQL = f"""
 WITH b AS (SELECT *, {_SIDE} AS split FROM staged_listings
            WHERE {_HOUSE_COMPLETE} AND Price IS NOT NULL AND NOT isnan(Price)),

@@ -36,13 +36,21 @@ def overwrite_table(df: DataFrame, name: str) -> None:
     """Create or replace a managed table with ``df``'s rows and schema.
 
     The rows are written under a new name first, which then takes the old table's place.
-    A write that fails leaves the old table as it was, and ``df`` may read that table.
+    A write that fails raises its error and leaves the old table as it was; ``df`` may
+    read that table. The old table is dropped last, so one of the two always exists.
     """
     spark = df.sparkSession
-    written = f"{name}_{uuid.uuid4().hex[:10]}"
-    df.write.saveAsTable(written)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    run = uuid.uuid4().hex[:10]
+    written, replaced = f"{name}_new_{run}", f"{name}_old_{run}"
+    try:
+        df.write.saveAsTable(written)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {written}")
+        raise
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {replaced}")
     spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {replaced}")
 
 
 def _check_same_names(df: DataFrame, target: list[str]) -> None:

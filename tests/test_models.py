@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import metrics, models
 from tabflow.plans import training
+from tabflow.plans.ingest import read_listing_csv
 from tests.conftest import dataset
 
 
@@ -128,6 +129,17 @@ def test_forest_does_not_depend_on_partitions_and_scores_unseen_labels(spark, ro
     assert all(r.prediction for r in models.predict(forests[0], unseen).collect())
 
 
+def test_export_lines_are_priced_like_the_model_promises(spark, root):
+    priced = training.price_csv_listings(spark, root).persist()
+    lines = read_listing_csv(spark, root)
+    assert priced.count() == lines.count()
+    complete = lines.dropna(subset=list(models.PRICE_SPEC.features)).count()
+    assert priced.where("scored").count() == priced.where("prediction is not null").count() == complete
+    known = priced.where("scored and Price is not null and not isnan(Price)")
+    assert metrics.regression_metrics(known, "prediction", "Price").first().r2 >= 0.65
+    priced.unpersist()
+
+
 def test_drift_report_shows_shifted_prices(spark, root):
     report = {r.row_set: r for r in training.model_drift_report(spark, root).collect()}
     assert set(report) == {"held_out", "new"} and report["held_out"].r2 >= 0.65

@@ -49,8 +49,7 @@ def test_top_rows_ranks(spark):
     assert got == [(1, 3), (2, 3), (3, 2)]
 
 
-def test_keys_at_positions_by_quantile_windows(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "EXACT_WINDOW_ROWS", 50)
+def test_keys_at_positions_of_shuffled_keys(spark):
     keys = [(i * 7919) % 100003 * 3 - 1000 for i in range(20000)]
     df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
     ordered = sorted(keys)

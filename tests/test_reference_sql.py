@@ -46,6 +46,7 @@ CASES = [
     (bank.prospect_schema_check, bank.PROSPECT_SCHEMA_SQL),
     (training.assemble_feature_vector, training.HOUSE_VECTOR_SQL),
     (training.prepare_price_features, training.PRICE_FEATURES_SQL),
+    (training.held_out_rows_seen_in_training, training.SEEN_IN_TRAINING_SQL),
     (training.prepare_bank_features, training.BANK_FEATURES_SQL),
 ]
 

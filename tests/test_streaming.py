@@ -84,6 +84,38 @@ def test_dedupe_stream_drops_repeats_and_late_rows(spark, tmp_path):
     assert sorted(r.k for r in spark.read.parquet(out).collect()) == [1, 2, 4]
 
 
+def test_dedupe_stream_remembers_rows_without_a_time(spark, tmp_path):
+    src, out, cp = (str(tmp_path / x) for x in ("src", "out", "cp"))
+    schema = "k long, t timestamp"
+    day = F.to_timestamp(F.lit("2024-01-10"))
+    undated = spark.range(1, 3).select(F.col("id").alias("k"), F.lit(None).cast("timestamp").alias("t"))
+    dated = spark.range(1, 2).select(F.col("id").alias("k"), day.alias("t"))
+    for part in ("p1", "p2", "p3"):
+        undated.unionAll(undated).unionAll(dated).write.parquet(f"{src}/{part}")
+        stream = spark.readStream.schema(schema).parquet(f"{src}/*")
+        jobs.dedupe_stream(stream, ["k", "t"], "t", "1 day", out, cp).awaitTermination()
+    assert sorted((r.k, r.t is None) for r in spark.read.parquet(out).collect()) == [(1, False), (1, True), (2, True)]
+
+
+def test_score_stream_sets_unscored_rows_aside(spark, tmp_path):
+    src, out, aside, cp = (str(tmp_path / x) for x in ("src", "out", "aside", "cp"))
+    schema = "prospect_id long, age long"
+
+    def scorer(_, rows):
+        known = F.col("age").isNotNull()
+        return rows.select("*", known.alias("scored"), F.when(known, F.lit("primary")).alias("prediction"),
+                           F.when(known, F.array().cast("array<string>")).otherwise(F.array(F.lit("age")))
+                           .alias("missing_fields"))
+
+    for part, rows in (("p1", [(1, 30), (2, None)]), ("p2", [(3, 40)])):
+        spark.createDataFrame(rows, schema).write.parquet(f"{src}/{part}")
+        stream = spark.readStream.schema(schema).parquet(f"{src}/*")
+        jobs.score_stream(stream, None, scorer, out, aside, cp).awaitTermination()
+    scored = spark.read.parquet(out).select("prospect_id", "prediction").collect()
+    assert sorted(map(tuple, scored)) == [(1, "primary"), (2, None), (3, "primary")]
+    assert [(r.prospect_id, r.missing_fields) for r in spark.read.parquet(aside).collect()] == [(2, ["age"])]
+
+
 def test_csv_folder_ingest_of_split_files_matches_batch(spark, tmp_path):
     from tabflow.sources import csv_lines
     folder, staging, quarantine, cp = (str(tmp_path / x) for x in ("in", "staging", "quarantine", "cp"))
