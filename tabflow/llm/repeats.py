@@ -24,6 +24,7 @@ from tabflow.session import materialize
 
 _GRAM = 32
 _FILTER_SLOTS = 1 << 21
+_ID_SLOTS = 1 << 20
 _SORT_BYTES = 1 << 22
 _SLOT_BITS = 23
 
@@ -73,11 +74,18 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
         .select("id", "start", (F.col("start") + F.col("starts") + LENGTH - 1).alias("stop"))
     )
-    spans = copies.unionByName(sorted_out).groupBy("id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
+    spans = materialize(
+        copies.unionByName(sorted_out).groupBy("id").agg(
+            F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
+        ),
+        "spans",
     )
-    result = texts.join(spans, "id", "left").select("id", "text", "starts", "stops").mapInArrow(
-        _cut, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+    spanned = bit_table(spans.select(F.xxhash64("id").alias("key")), "key", _ID_SLOTS)
+    keyed = texts.withColumn("key", F.xxhash64("id"))
+    to_cut = keyed.mapInArrow(_pick(spanned), "id long, text string").join(spans, "id", "left")
+    schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+    result = to_cut.select("id", "text", "starts", "stops").mapInArrow(_cut, schema).unionByName(
+        keyed.mapInArrow(_keep_whole(spanned), schema)
     )
     return result.withColumnRenamed("id", id_column)
 
@@ -210,6 +218,30 @@ def _earlier_spans(table: pa.Table) -> pa.RecordBatch:
     )
 
 
+def _pick(spanned: np.ndarray):
+    """Task that passes on the texts that may have spans to cut; only they are shuffled."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(spanned, batch.column(2).to_numpy().view(np.uint64)))).select([0, 1])
+
+    return pick
+
+
+def _keep_whole(spanned: np.ndarray):
+    """Task that describes the other texts, which stay as they are, where they are read."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(~may_hold(spanned, batch.column(2).to_numpy().view(np.uint64))))
+            none = pa.nulls(len(batch), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), none, none], names=["id", "text", "starts", "stops"]
+            )
+
+    return lambda batches: _cut(whole(batches))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     for batch in batches:
