@@ -2,9 +2,10 @@
 
 Every start of a 100-byte string goes to the bucket of the smallest n-gram hash inside
 the string, so equal strings share a bucket wherever they stand. Neighbouring starts
-mostly share it, too, and travel as one run. Buckets that hold one text only are
-settled by counting. The others are suffix buckets, each sorted in one place with a
-difference cover.
+mostly share it, too, and travel as one run. Strings that a run holds twice, as in a
+line of dashes, are found where the text is read. Buckets that hold one text only are
+otherwise settled by counting. The others are suffix buckets, each sorted in one place
+with a difference cover.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         texts.mapInArrow(_scan(repeated), "anchor long, variant long, id long, start long, starts int"), "runs"
     )
     variants = materialize(
-        runs.groupBy("variant").agg(
+        runs.where("variant is not null").groupBy("variant").agg(
             F.min("anchor").alias("anchor"), F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")
         ),
         "variants",
@@ -72,6 +73,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copies = (
         runs.join(variants.where("n > 1").select("variant", "first"), "variant")
         .where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
+        .select(runs.columns)
+        .unionByName(runs.where("variant is null"))
         .select("id", "start", (F.col("start") + F.col("starts") + LENGTH - 1).alias("stop"))
     )
     spans = materialize(
@@ -96,12 +99,13 @@ def _mark(variant: str, id_column: str, start: str) -> Column:
 
 
 def _runs(block: Block) -> tuple[np.ndarray, ...]:
-    """Runs of starts that share a bucket: first start, number, bucket, text hash, text."""
+    """Runs of starts that share a bucket: first start, number, bucket, text hash, text, may hold a string twice."""
     size = len(block.data)
     if size < LENGTH:
-        return (*(np.empty(0, np.int64) for _ in range(2)), *(np.empty(0, np.uint64) for _ in range(2)), np.empty(0, np.int64))
+        return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64, np.int64, bool))
     sums = prefix_sums(block.data)
-    smallest = sliding_minimum(rolling_hashes(sums, _GRAM), LENGTH - _GRAM + 1)
+    grams = rolling_hashes(sums, _GRAM)
+    smallest = sliding_minimum(grams, LENGTH - _GRAM + 1)
     valid = np.zeros(size + 1, np.int8)
     lengths = np.diff(block.offsets)
     long = lengths >= LENGTH
@@ -113,24 +117,58 @@ def _runs(block: Block) -> tuple[np.ndarray, ...]:
     new[block.offsets[:-1][long]] = True
     starts = np.flatnonzero(new)
     counts = np.diff(np.append(starts, len(smallest)))
+    # Between two places of a string, some start has the smallest n-gram right there and again in the next string.
+    again = np.zeros(len(smallest), bool)
+    again[:-1] = (grams[: len(smallest) - 1] == smallest[:-1]) & ~new[1:]
+    again = np.logical_or.reduceat(again, starts)
     inside = valid[starts]
-    starts, counts = starts[inside], counts[inside]
+    starts, counts, again = starts[inside], counts[inside], again[inside]
     text_of = np.searchsorted(block.offsets, starts, side="right") - 1
-    return starts, counts, smallest[starts], span_hashes(sums, starts, starts + counts + LENGTH - 1), text_of
+    return starts, counts, smallest[starts], span_hashes(sums, starts, starts + counts + LENGTH - 1), text_of, again
+
+
+def _each_start(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Run and place of every start in the runs."""
+    run = np.repeat(np.arange(len(starts)), counts)
+    return run, starts[run] + np.arange(len(run)) - (np.cumsum(counts) - counts)[run]
+
+
+def _held_before(block: Block, run: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the string at each place also stands earlier in its run."""
+    strings = span_hashes(prefix_sums(block.data), at, at + LENGTH)
+    order = np.lexsort((strings, run))
+    held = np.zeros(len(at), bool)
+    held[order[1:]] = (run[order[1:]] == run[order[:-1]]) & (strings[order[1:]] == strings[order[:-1]])
+    return held
 
 
 def _scan(repeated: np.ndarray | None, marks: np.ndarray | None = None, crowded: np.ndarray | None = None):
-    """Task over texts that lists buckets, then runs in repeated buckets, then unsettled runs with their text."""
+    """Task over texts that lists buckets, then runs in repeated buckets, then unsettled runs with their text.
+
+    With the runs come the starts of strings that stand earlier in their own run, without bucket and variant.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                starts, counts, anchors, variants, text_of = _runs(block)
+                starts, counts, anchors, variants, text_of, again = _runs(block)
                 if repeated is None:
                     yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64))], names=["anchor"])
                     continue
                 ids = batch.column(0).to_numpy()[block.first_row + text_of]
                 own = starts - block.offsets[text_of]
+                if marks is None and again.any():
+                    run, at = _each_start(starts[again], counts[again])
+                    held = _held_before(block, run, at)
+                    run, at = run[held], at[held]
+                    first = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+                    none = pa.nulls(len(first), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [none, none, pa.array(ids[again][run[first]]),
+                         pa.array(at[first] - block.offsets[text_of[again][run[first]]]),
+                         pa.array(np.diff(np.append(first, len(at))).astype(np.int32))],
+                        names=["anchor", "variant", "id", "start", "starts"],
+                    )
                 chosen = may_hold(repeated, anchors)
                 if marks is not None:
                     place = ids.astype(np.uint64) ^ (own.astype(np.uint64) << np.uint64(7))

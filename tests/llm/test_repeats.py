@@ -48,6 +48,15 @@ def test_removed_bytes_match_a_full_search(spark, monkeypatch, crowded):
     assert all(0 <= r.n_bytes - r.n_removed - len(r["kept"].encode()) <= 2 * r.n_spans for r in got)
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+@pytest.mark.parametrize("text", ["x" * 350, "x" * 101, "buy now " * 40, "0123456789" * 6 + "-" * 140 + "end", ("ab" * 20 + "c" * 29) * 4])
+def test_periodic_text_without_other_texts_alike(spark, text, copies):
+    rows = [(i, text) for i in range(copies)] + [(9, "nothing alike")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == expected(rows)
+    assert all(r.n_removed > 0 for r in got if r.doc_id < 9)
+
+
 def test_no_texts(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
