@@ -5,7 +5,8 @@ the string, so equal strings share a bucket wherever they stand. Neighbouring st
 mostly share it, too, and travel as one run. Strings that a run holds twice, as in a
 line of dashes, are found where the text is read. Buckets that hold one text only are
 otherwise settled by counting. The others are suffix buckets, each sorted in one place
-with a difference cover.
+with a difference cover. Buckets too large for that are settled string by string, with
+a grouping that spreads over the cluster.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ _ID_SLOTS = 1 << 20
 _SORT_BYTES = 1 << 22
 _SLOT_BITS = 23
 
-#: Buckets of more different texts than this are spread by whole strings instead.
+#: Buckets of more different texts or bytes than this are not sorted in one place.
 CROWDED = 100_000
+CROWDED_BYTES = 1 << 24
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -53,23 +55,32 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     variants = materialize(
         runs.where("variant is not null").groupBy("variant").agg(
-            F.min("anchor").alias("anchor"), F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")
+            F.min("anchor").alias("anchor"), F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"),
+            F.max("starts").alias("starts"),
         ),
         "variants",
     )
-    mixed = variants.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
+    mixed = variants.groupBy("anchor").agg(
+        F.count("*").alias("texts"), F.sum(F.col("starts") + LENGTH - 1).alias("bytes")
+    ).where("texts > 1")
     unsettled = variants.join(mixed, "anchor").select(
-        _mark("variant", "first.id", "first.start").alias("mark"), "anchor", "texts"
+        _mark("variant", "first.id", "first.start").alias("mark"), "anchor",
+        ((F.col("texts") > CROWDED) | (F.col("bytes") > CROWDED_BYTES)).alias("crowded"),
     )
     unsettled = materialize(unsettled, "unsettled")
     marks = bit_table(unsettled, "mark", _FILTER_SLOTS)
-    crowded = bit_table(unsettled.where(F.col("texts") > CROWDED).select("anchor").distinct(), "anchor", 1 << 12)
+    crowded = bit_table(unsettled.where("crowded").select("anchor").distinct(), "anchor", 1 << 12)
     buckets = texts.mapInArrow(
         _scan(repeated, marks, crowded), "bucket long, id long, start long, starts int, text binary"
     )
     sorted_out = buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _sort_buckets, "id long, start long, stop long"
     )
+    if crowded.any():
+        strings = texts.mapInArrow(
+            _scan(repeated, marks, crowded, whole_strings=True), "anchor long, string long, id long, start long"
+        )
+        sorted_out = sorted_out.unionByName(_later_places(materialize(strings, "strings")))
     copies = (
         runs.join(variants.where("n > 1").select("variant", "first"), "variant")
         .where((F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start")))
@@ -93,6 +104,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return result.withColumnRenamed("id", id_column)
 
 
+def _later_places(strings: DataFrame) -> DataFrame:
+    """Spans of all places of a string but the first."""
+    firsts = strings.groupBy("anchor", "string").agg(
+        F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")
+    ).where("n > 1").select("anchor", "string", "first")
+    return strings.join(firsts, ["anchor", "string"]).where(
+        (F.col("id") != F.col("first.id")) | (F.col("start") != F.col("first.start"))
+    ).select("id", "start", (F.col("start") + LENGTH).alias("stop"))
+
+
 def _mark(variant: str, id_column: str, start: str) -> Column:
     """Key of one place of a variant, the same as in ``_scan``."""
     return F.col(variant).bitwiseXOR(F.col(id_column)).bitwiseXOR(F.shiftleft(F.col(start), 7))
@@ -142,10 +163,17 @@ def _held_before(block: Block, run: np.ndarray, at: np.ndarray) -> np.ndarray:
     return held
 
 
-def _scan(repeated: np.ndarray | None, marks: np.ndarray | None = None, crowded: np.ndarray | None = None):
+def _scan(
+    repeated: np.ndarray | None,
+    marks: np.ndarray | None = None,
+    crowded: np.ndarray | None = None,
+    whole_strings: bool = False,
+):
     """Task over texts that lists buckets, then runs in repeated buckets, then unsettled runs with their text.
 
     With the runs come the starts of strings that stand earlier in their own run, without bucket and variant.
+    Unsettled runs of crowded buckets are left out, or with ``whole_strings`` are the only ones, as hashes of
+    their different strings.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,7 +200,7 @@ def _scan(repeated: np.ndarray | None, marks: np.ndarray | None = None, crowded:
                 chosen = may_hold(repeated, anchors)
                 if marks is not None:
                     place = ids.astype(np.uint64) ^ (own.astype(np.uint64) << np.uint64(7))
-                    chosen &= may_hold(marks, variants ^ place)
+                    chosen &= may_hold(marks, variants ^ place) & (may_hold(crowded, anchors) == whole_strings)
                 starts, counts, anchors, variants, ids, own = (
                     x[chosen] for x in (starts, counts, anchors, variants, ids, own)
                 )
@@ -183,15 +211,17 @@ def _scan(repeated: np.ndarray | None, marks: np.ndarray | None = None, crowded:
                         names=["anchor", "variant", "id", "start", "starts"],
                     )
                     continue
-                spread = may_hold(crowded, anchors)
-                if spread.any():
-                    parts = np.where(spread, counts, 1)
-                    step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                    starts, own = np.repeat(starts, parts) + step, np.repeat(own, parts) + step
-                    ids, counts = np.repeat(ids, parts), np.repeat(np.where(spread, 1, counts), parts)
-                    single = np.repeat(spread, parts)
-                    anchors = np.repeat(anchors, parts)
-                    anchors[single] = span_hashes(prefix_sums(block.data), starts[single], starts[single] + LENGTH)
+                if whole_strings:
+                    run, at = _each_start(starts, counts)
+                    new = ~_held_before(block, run, at)
+                    run, at = run[new], at[new]
+                    strings = span_hashes(prefix_sums(block.data), at, at + LENGTH)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(anchors[run].view(np.int64)), pa.array(strings.view(np.int64)), pa.array(ids[run]),
+                         pa.array(own[run] + at - starts[run])],
+                        names=["anchor", "string", "id", "start"],
+                    )
+                    continue
                 data = block.data.tobytes()
                 pieces = [data[a:b] for a, b in zip(starts, starts + counts + LENGTH - 1)]
                 yield pa.RecordBatch.from_arrays(

@@ -57,6 +57,27 @@ def test_periodic_text_without_other_texts_alike(spark, text, copies):
     assert all(r.n_removed > 0 for r in got if r.doc_id < 9)
 
 
+def test_no_task_sorts_every_text_with_a_common_passage(spark, monkeypatch):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    passage = text(180)
+    rows = [(i, text(120) + passage + text(120)) for i in range(40)]
+    sort_buckets = repeats._sort_buckets
+
+    def sort_small_buckets(batches):
+        def checked():
+            for batch in batches:
+                assert max(np.unique(batch["bucket"].to_numpy(), return_counts=True)[1], default=0) <= 10
+                yield batch
+
+        return sort_buckets(checked())
+
+    monkeypatch.setattr(repeats, "CROWDED", 10)
+    monkeypatch.setattr(repeats, "_sort_buckets", sort_small_buckets)
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == expected(rows)
+
+
 def test_no_texts(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
