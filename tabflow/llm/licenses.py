@@ -4,8 +4,9 @@ Every pair of neighbouring words of a text is joined to the places where the sam
 pair stands in a licence template. A pair votes for the diagonal on which text and
 template run in parallel: the word at which the template would start. Diagonals
 side by side are one notice with a word more or less; how much of the template
-their votes cover decides whether it is one. Everything is plain DataFrame
-operations.
+their votes cover decides whether it is one. Then the words that tell licences apart
+are checked: a notice needs its version, and words that change its meaning vote against
+it. Everything is plain DataFrame operations.
 """
 
 from __future__ import annotations
@@ -33,25 +34,59 @@ NOTICES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd-text",
 }
 
+#: Word pairs without which a notice is a different one.
+DECIDING = {
+    "apache-2.0": "version 2",
+    "gpl-3.0": "version 3",
+    "gpl-2.0": "version 2",
+    "cc-by-4.0": "4 0",
+    "cc-by-nc": "by nc",
+    "cc-by-sa": "by sa",
+}
+
+#: Words and word pairs that make a notice a different one, by the place in the notice near
+#: which they stand. A single word here must not be the first of a pair in a template.
+CHANGING = {
+    "gpl-3.0": {4: ["lesser", "affero", "library"]},
+    "gpl-2.0": {4: ["lesser", "affero", "library"]},
+    "cc-by-4.0": {
+        place: ["noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "sharealike", "alike",
+                "attribution nc", "attribution nd", "attribution sa", "by nc", "by nd", "by sa"]
+        for place in (3, 6)
+    },
+    "cc-by-nc": {4: ["nc sa", "nc nd"]},
+    "cc-by-sa": {4: ["sa nc", "sa nd"]},
+    "mit-text": {2: ["not"], 11: ["organization"], 15: ["font", "unicode"]},
+    "bsd-text": {13: ["not", "never", "prohibited", "forbidden"]},
+}
+
 #: Share of a notice's word pairs that must be there, and how far apart diagonals may lie.
 COVERAGE = 0.8
 DIAGONAL_GAP = 2
 
+_SINGLE = sorted({x for places in CHANGING.values() for words in places.values() for x in words if " " not in x})
+
+#: The vote against a notice, above those of its word pairs.
+_AGAINST = 1 << 40
+
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """A row per word pair of each template, and one row that every text matches once."""
-    rows = [
-        (words[at], words[at + 1], label, at, len(words) - 1, exact)
-        for texts, exact in ((PHRASES, True), (NOTICES, False))
-        for text, label in texts.items()
-        for words in [text.split()]
-        for at in range(len(words) - 1)
-    ]
-    pairs = spark.createDataFrame(rows, "a string, b string, label string, at int, pairs int, exact boolean")
-    end = spark.createDataFrame([(None, 0, None, None)], "label string, at int, pairs int, exact boolean")
-    return pairs.select(F.xxhash64("a", "b").alias("pair"), "label", "at", "pairs", "exact").unionByName(
+    """A row per word pair of each template and per change to it, and one row that every text matches once."""
+    rows = []
+    for texts, exact in ((PHRASES, True), (NOTICES, False)):
+        for text, label in texts.items():
+            words = text.split()
+            pairs = list(zip(words, words[1:]))
+            needed = 0 if exact or label not in DECIDING else 1 << pairs.index(tuple(DECIDING[label].split()))
+            rows += [(*pair, label, at, 1 << at, len(pairs), needed, exact) for at, pair in enumerate(pairs)]
+            for at, changes in ({} if exact else CHANGING.get(label, {})).items():
+                rows += [(*[*x.split(), None][:2], label, at, _AGAINST, len(pairs), needed, exact) for x in changes]
+    columns = "label string, at int, vote long, pairs int, needed long, exact boolean"
+    pairs = spark.createDataFrame(rows, f"a string, b string, {columns}")
+    end = spark.createDataFrame([(None, 0, 1, None, None, None)], columns)
+    return pairs.select(F.xxhash64("a", "b").alias("pair"), *end.columns).unionByName(
         end.select(_end().alias("pair"), "*")
     )
 
@@ -66,30 +101,30 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     digits and non-ASCII characters; a null text has none, no labels and score 0.
     Rows that share an id are read as parts of one document.
 
-    Only pairs that stand in a template leave the scan, so frequent words and
-    repeated texts cost no shuffle. The templates are constants of this module.
+    Only pairs that stand in a template and words that change one leave the scan, so
+    most words cost no shuffle. The templates are constants of this module.
     """
     separated = F.split(F.lower(F.coalesce(text_column, F.lit(""))), _SEPARATORS)
     words = docs.select(F.col(id_column).alias("id"), F.array_remove(separated, "").alias("words"))
-    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
+    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.when(~word.isin(_SINGLE), F.get("words", i + 1))))
     votes = (
         # The closing mark keeps texts without a vote, and its place is their number of words.
         words.select("id", F.posexplode(F.concat(pairs, F.array(_end()))).alias("place", "pair"))
         .join(F.broadcast(templates(docs.sparkSession)), "pair")
-        .select("id", "label", "pairs", "exact", (F.col("place") - F.col("at")).cast("long").alias("diagonal"),
-                F.expr("shiftleft(1L, at)").alias("vote"))
+        .select("id", "label", "pairs", "needed", "exact", (F.col("place") - F.col("at")).cast("long").alias("diagonal"), "vote")
         .repartition("id")
     )
-    diagonals = votes.groupBy("id", "label", "pairs", "exact", "diagonal").agg(F.bit_or("vote").alias("votes"))
+    diagonals = votes.groupBy("id", "label", "pairs", "needed", "exact", "diagonal").agg(F.bit_or("vote").alias("votes"))
     in_order = Window.partitionBy("id", "label", "exact", "pairs").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(in_order) > DIAGONAL_GAP)
-    covered = F.bit_count("votes") / F.col("pairs")
+    covered = F.bit_count(F.col("votes").bitwiseAND(_AGAINST - 1)) / F.col("pairs")
+    decided = F.col("votes").bitwiseAND(F.col("needed").bitwiseOR(F.lit(_AGAINST))) == F.col("needed")
     notices = (
         diagonals.withColumn("notice", F.sum(F.coalesce(apart.cast("int"), F.lit(0))).over(in_order))
-        .groupBy("id", "label", "pairs", "exact", "notice")
+        .groupBy("id", "label", "pairs", "needed", "exact", "notice")
         .agg(F.bit_or("votes").alias("votes"), F.min("diagonal").alias("start"))
         .withColumn("covered", covered)
-        .where(F.col("label").isNull() | (F.col("covered") >= F.when(F.col("exact"), 1.0).otherwise(COVERAGE)))
+        .where(F.col("label").isNull() | decided & (F.col("covered") >= F.when(F.col("exact"), 1.0).otherwise(COVERAGE)))
     )
     place = F.when(F.col("exact"), F.col("start"))
     joined = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")

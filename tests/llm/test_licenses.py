@@ -31,3 +31,35 @@ def test_places_match_a_plain_search(spark):
     assert got[8].labels == "apache,apache-2.0" and got[9].labels == "apache,apache-2.0"
     assert got[8].score == 1.0 and got[2].score == 0.0 and got[2].labels == ""
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_of_other_licences_get_no_label(spark):
+    mit = "Permission is hereby granted, free of charge, to any person "
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are "
+    cc = "licensed under a Creative Commons Attribution"
+    notices = {
+        "Licensed under the GNU General Public License version 2": "gpl,gpl-2.0",
+        "Licensed under the GNU General Public License, either version 3": "gpl,gpl-3.0",
+        "Licensed under the GNU Lesser General Public License version 3": "",
+        "Licensed under the GNU Library General Public License version 2": "",
+        "Licensed under the Apache License, Version 2": "apache,apache-2.0",
+        f"{cc} 4.0 International License": "cc-by-4.0",
+        f"{cc} (BY) 4.0 International License": "cc-by-4.0",
+        f"{cc}-NonCommercial 4.0 International License": "",
+        f"{cc}-Non-Commercial 4.0 International License": "",
+        f"{cc}-NonCommercial-ShareAlike 4.0 International License": "",
+        f"{cc}-NoDerivatives 4.0 International License": "",
+        f"{cc}-NonCommercial 4.0 International License. The text is {cc} 4.0 International License": "cc-by-4.0",
+        "licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "licensed under CC BY-NC-SA 4.0": "cc-by",
+        mit + "obtaining a copy of this software": "mit-text",
+        mit + "or organization obtaining a copy of the software": "",
+        mit + "obtaining a copy of the Font Software": "",
+        bsd + "permitted": "bsd-text",
+        bsd + "not permitted": "",
+        bsd + "prohibited": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in scan_licenses(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(notices)} == notices
