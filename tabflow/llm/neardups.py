@@ -50,7 +50,8 @@ def near_duplicates(
 
     Returns the id, ``n_shingles``, ``component_id`` (the smallest id reachable by
     links) and ``kept`` (the document is that one). A pair at the threshold is missed
-    with a probability of about one in a million.
+    with a probability of about 70 in a million for 80 percent, mostly as it shares no
+    band, and about 10 in a million for 85 percent.
 
     Only one document of each class of equal sets is compared. Large groups are compared in
     pairs of blocks, which spread over the cluster, and pairs that are already
