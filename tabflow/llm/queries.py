@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabflow.llm.contamination import find_contamination, is_contaminated
 from tabflow.llm.embeddings import near_duplicate_vectors
+from tabflow.llm.importance import resample
 from tabflow.llm.languages import fit_languages, identify_languages
 from tabflow.llm.licenses import scan_licenses
 from tabflow.llm.mixing import mix_sources
@@ -20,8 +21,10 @@ from tabflow.llm.neardups import near_duplicates
 from tabflow.llm.quality import fit_quality, score_quality
 from tabflow.llm.repeats import remove_repeats
 from tabflow.llm.sampling import remainder
+from tabflow.llm.tokenfiles import read_token_files, write_token_files
 from tabflow.llm.tokens import count_tokens
 from tabflow.llm.warc import read_archives, write_archives
+from tabflow.llm.whitening import whiten_vectors
 from tabflow.session import scratch_path
 
 #: A document is good from this score on.
@@ -30,6 +33,9 @@ GOOD_SCORE = 0.7
 #: Tokens that fit into one training sequence.
 SEQUENCE_TOKENS = 512
 
+#: Token id that ends each document in the token files.
+END_OF_DOCUMENT = 2
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -106,3 +112,24 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages that stand earlier are removed."""
     return remove_repeats(_table(spark, root, "documents")).drop("kept")
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents, read the files back and list what they hold."""
+    path = scratch_path(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(_table(spark, root, "documents"), tokenizer, path, end_id=END_OF_DOCUMENT)
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32")
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a quarter of the documents so that their words resemble the benchmark's."""
+    drawn = resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings along their eight main directions, scaled to variance 1."""
+    return whiten_vectors(_table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))

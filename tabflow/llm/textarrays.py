@@ -56,6 +56,53 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         row = end
 
 
+def word_blocks(texts: pa.Array, is_word: np.ndarray, overlap: int, limit: int = 0) -> Iterator[tuple[Block, int]]:
+    """Like ``blocks``, but a text longer than the limit comes in pieces, cut between words.
+
+    With each block comes the number of its first words that the piece before also held:
+    ``overlap`` of them, or all if there were fewer, so that n-grams across a cut are
+    seen; 0 for whole texts and first pieces. A single word is never cut. ``is_word``
+    flags bytes after A-Z were lower-cased.
+    """
+    limit = limit or BLOCK_BYTES
+    is_word = is_word[_LOWER]
+    for block in blocks(texts, limit):
+        data, start, stop, repeated = block.data, 0, 0, 0
+        if len(data) <= limit:
+            yield block, 0
+            continue
+        while stop < len(data):
+            stop = _word_end(data, stop + limit, is_word)
+            yield Block(block.first_row, data[start:stop], np.array([0, stop - start])), repeated
+            start, repeated = _last_words(data, start, stop, is_word, overlap)
+
+
+def _word_end(data: np.ndarray, at: int, is_word: np.ndarray) -> int:
+    """First place from ``at`` on that is not inside a word, or the end."""
+    while at < len(data):
+        outside = ~is_word[data[at : at + 4096]]
+        if outside.any():
+            return at + int(outside.argmax())
+        at += 4096
+    return len(data)
+
+
+def _last_words(data: np.ndarray, start: int, stop: int, is_word: np.ndarray, count: int) -> tuple[int, int]:
+    """Where the last ``count`` words before ``stop`` begin, and how many there are from ``start`` on."""
+    reach = 64 * max(count, 1)
+    while count:
+        begin = max(start, stop - reach)
+        inside = is_word[data[begin:stop]]
+        first = np.flatnonzero(inside[1:] & ~inside[:-1]) + begin + 1
+        if begin == start and len(inside) and inside[0]:
+            first = np.concatenate([[begin], first])
+        if len(first) >= count or begin == start:
+            first = first[-count:]
+            return (int(first[0]) if len(first) else stop), len(first)
+        reach *= 4
+    return stop, 0
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """A-Z in lower case, every other byte as it is."""
     return _LOWER[data]
@@ -104,17 +151,25 @@ class Words:
     offsets: np.ndarray
 
 
-def words(block: Block, is_word: np.ndarray, data: np.ndarray | None = None) -> Words:
-    """Maximal runs of bytes that ``is_word`` (256 flags) marks, within each text."""
-    data = block.data if data is None else data
+def word_spans(block: Block, is_word: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and the first word of every text.
+
+    Words are maximal runs of bytes that ``is_word`` (256 flags) marks, within each text.
+    """
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = is_word[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[block.offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    hashes = span_hashes(prefix_sums(data), starts, ends)
-    return Words(starts, ends, hashes, np.searchsorted(starts, block.offsets))
+    return starts, ends, np.searchsorted(starts, block.offsets)
+
+
+def words(block: Block, is_word: np.ndarray, data: np.ndarray | None = None) -> Words:
+    """Words of a block with their hashes."""
+    data = block.data if data is None else data
+    starts, ends, offsets = word_spans(block, is_word, data)
+    return Words(starts, ends, span_hashes(prefix_sums(data), starts, ends), offsets)
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:

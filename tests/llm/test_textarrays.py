@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tabflow.llm.textarrays import (
-    ALPHANUMERIC, BETWEEN_SPACES, blocks, lower_ascii, ngram_hashes, sliding_minimum, words,
+    ALPHANUMERIC, BETWEEN_SPACES, blocks, lower_ascii, ngram_hashes, sliding_minimum, word_blocks, words,
 )
 
 TEXTS = ["", None, "One two  TWO\n", "é-x 7_b", "\x0b", "a", "Straße K2 a-a a", "x" * 300]
@@ -31,6 +31,24 @@ def test_words_match_regular_expressions():
         ]
 
 
+def test_long_texts_come_in_pieces_that_share_words():
+    texts = ["", "One two three four", "x" * 300 + " y z", None, "a b c d e f g h i j " * 9, "-- " * 50, "K2"]
+    for is_word in (BETWEEN_SPACES, ALPHANUMERIC):
+        whole = found(texts, is_word, 1 << 20)
+        for limit in (1, 7, 40):
+            for overlap in (0, 1, 3):
+                got = [[] for _ in texts]
+                for block, repeated in word_blocks(pa.array(texts), is_word, overlap, limit):
+                    data = lower_ascii(block.data)
+                    spans = words(block, is_word, data)
+                    parts = [data[a:b].tobytes() for a, b in zip(spans.starts, spans.ends)]
+                    assert parts[:repeated] == got[block.first_row][len(got[block.first_row]) - repeated :]
+                    assert repeated == min(overlap, len(got[block.first_row]))
+                    for i, (a, b) in enumerate(zip(spans.offsets[:-1], spans.offsets[1:]), block.first_row):
+                        got[i] += parts[a + repeated : b]
+                assert got == whole
+
+
 def test_equal_words_have_equal_hashes_wherever_they_stand():
     block = next(blocks(pa.array(["ab cd ab", "xx ab cd", "ba"])))
     got = words(block, BETWEEN_SPACES)
