@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -22,7 +24,6 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionE
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
@@ -135,8 +136,10 @@ def fit_encoders(train: DataFrame, spec: ModelSpec) -> Encoders:
 # depends on it, so it is the same on every cluster; eight fits at once fit a 1 GB heap.
 SPLIT_MEMORY_MB = 32
 
-# Training rows per partition. Bootstrap samples are drawn by partition.
+# Training rows per partition. Bootstrap samples are drawn by partition. Small sets get few
+# partitions: each pass over the data sends all trees grown so far to every one of them.
 ROWS_PER_PARTITION = 250_000
+_FEW_ROWS, _FIRST_PARTITIONS = 20_000, 8
 
 
 def in_fixed_partitions(encoded: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -146,7 +149,8 @@ def in_fixed_partitions(encoded: DataFrame, spec: ModelSpec) -> DataFrame:
     with one seed doesn't change with the number or size of executors.
     """
     order = [F.col(f"`{c}`") for c in (spec.key, spec.target, *spec.features)]
-    partitions = 8 + encoded.count() // ROWS_PER_PARTITION
+    rows = encoded.count()
+    partitions = min(1 + rows // _FEW_ROWS, _FIRST_PARTITIONS) + rows // ROWS_PER_PARTITION
     kept = [c for c in ("features", "label", "fold") if c in encoded.columns]
     return encoded.repartition(partitions, *order).sortWithinPartitions(*order).select(*kept)
 
@@ -177,22 +181,59 @@ def cross_validate(encoded_train: DataFrame, spec: ModelSpec, estimator, depths:
                    parallelism: int = 8):
     """Score every (depth, tree count) by k-fold CV; refit the best on all rows.
 
-    Folds come from ``fold_col``. The grid is ordered fewer trees first, then
-    lower depth, so the first best score wins ties in that order. Returns the
-    refitted best model and a list of (max_depth, num_trees, score, best).
+    Folds come from ``fold_col``. For each depth and fold, one forest of the largest
+    size is grown in steps, and scored after each step that reaches a size of the
+    grid. So no tree is fitted twice: the smaller forests are the first trees of the
+    larger ones. The grid is ordered fewer trees first, then lower depth, so the first
+    best score wins ties in that order. Returns the refitted best model and a list of
+    (max_depth, num_trees, score, best).
     """
-    grid = (ParamGridBuilder().addGrid(estimator.numTrees, list(tree_counts))
-            .addGrid(estimator.maxDepth, list(depths)).build())
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator(spec),
-                        numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=42)
-    model = cv.fit(encoded_train)
-    metrics = list(model.avgMetrics)
-    best = first_best(metrics, larger_is_better=spec.task == "classification")
-    rows = []
-    for i, params in enumerate(grid):
-        named = {p.name: v for p, v in params.items()}
-        rows.append((int(named["maxDepth"]), int(named["numTrees"]), float(metrics[i]), i == best))
-    return model.bestModel, rows
+    sizes = sorted(set(tree_counts))
+    steps = [size - before for before, size in zip([0, *sizes], sizes)]
+    judge = evaluator(spec)
+
+    def scores_of(task: tuple[int, int]) -> list[float]:
+        depth, fold = task
+        training, held_out = (encoded_train.where(F.col(fold_col) != fold), encoded_train.where(F.col(fold_col) == fold))
+        grown, scores = [], []
+        for i, step in enumerate(steps):
+            part = estimator.copy().setParams(maxDepth=depth, numTrees=step, seed=estimator.getSeed() + i)
+            grown.append(part.fit(training))
+            scores.append(judge.evaluate(predict_together(grown, held_out, spec)))
+        return scores
+
+    # The deepest forests take longest, so they start first. Each is dropped once it is scored.
+    tasks = list(product(sorted(set(depths), reverse=True), range(folds)))
+    with ThreadPool(parallelism) as pool:
+        found = dict(zip(tasks, pool.map(scores_of, tasks, chunksize=1)))
+    grid = list(product(sizes, sorted(set(depths))))
+    means = [sum(found[depth, fold][sizes.index(size)] for fold in range(folds)) / folds for size, depth in grid]
+    best = first_best(means, larger_is_better=spec.task == "classification")
+    size, depth = grid[best]
+    model = estimator.copy().setParams(maxDepth=depth, numTrees=size).fit(encoded_train)
+    return model, [(depth, size, means[i], i == best) for i, (size, depth) in enumerate(grid)]
+
+
+def predict_together(forests: Sequence, rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    """``rows`` with the ``prediction`` that one forest of all the given forests' trees makes.
+
+    Of classes with equal votes, the first one wins, as in a single forest.
+    """
+    votes = "rawPrediction" if spec.task == "classification" else "prediction"
+    columns = rows.columns
+    for i, forest_part in enumerate(forests):
+        vote = vector_to_array(votes) if spec.task == "classification" else F.col(votes) * forest_part.getNumTrees
+        scored = forest_part.transform(rows)
+        rows = scored.select(*columns, *[f"_votes{j}" for j in range(i)], vote.alias(f"_votes{i}"))
+    total = F.col("_votes0")
+    for i in range(1, len(forests)):
+        total = (F.zip_with(total, f"_votes{i}", lambda a, b: a + b) if spec.task == "classification"
+                 else total + F.col(f"_votes{i}"))
+    if spec.task == "classification":
+        together = (F.array_position(total, F.array_max(total)) - 1).cast("double")
+    else:
+        together = total / sum(x.getNumTrees for x in forests)
+    return rows.select(*columns, together.alias("prediction"))
 
 
 def first_best(scores: Sequence[float], larger_is_better: bool) -> int:

@@ -76,16 +76,14 @@ def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of the rule 'management is tertiary, all else secondary'."""
     b = bank(spark, root).where(F.col("education").isNotNull())
     guess = F.when(F.col("job") == "management", F.lit("tertiary")).otherwise(F.lit("secondary"))
-    m = metrics.accuracy(b, guess, F.col("education"))
-    return m.select("rows", "correct", F.round("accuracy", 12).alias("accuracy"))
+    return metrics.accuracy(b, guess, F.col("education"))
 
 
 def binary_auc(spark: SparkSession, root: str) -> DataFrame:
     """AUC of balance as a score for 'tertiary' against every other class."""
     b = bank(spark, root).where(F.col("balance").isNotNull() & F.col("education").isNotNull())
     label = (F.col("education") == "tertiary").cast("int")
-    m = metrics.binary_auc(b.select(F.col("balance").cast("double").alias("s"), label.alias("y")), "s", "y")
-    return m.select("positives", "negatives", F.round("auc", 12).alias("auc"))
+    return metrics.binary_auc(b.select(F.col("balance").cast("double").alias("s"), label.alias("y")), "s", "y")
 
 
 def select_columns_in_order(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +224,7 @@ FROM (SELECT {_SIDE} AS split, education FROM bank_marketing) GROUP BY split, ed
 RULE_ACCURACY_SQL = """
 SELECT count(*) AS rows,
        count(*) FILTER (WHERE CASE WHEN job = 'management' THEN 'tertiary' ELSE 'secondary' END = education) AS correct,
-       round(CASE WHEN count(*) > 0 THEN correct / count(*) END, 12) AS accuracy
+       CASE WHEN count(*) > 0 THEN correct / count(*) END AS accuracy
 FROM bank_marketing WHERE education IS NOT NULL
 """
 
@@ -237,7 +235,7 @@ g AS (SELECT s, CAST(sum(y) AS DOUBLE) AS pos, CAST(sum(1 - y) AS DOUBLE) AS neg
 c AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
       FROM g)
 SELECT CAST(sum(pos) AS BIGINT) AS positives, CAST(sum(neg) AS BIGINT) AS negatives,
-       round(CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END, 12)
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2)) / (sum(pos) * sum(neg)) END
        AS auc
 FROM c
 """

@@ -170,8 +170,7 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
         F.col("SquareFeet").isNotNull() & F.col("Bedrooms").isNotNull() & F.col("Bathrooms").isNotNull()
         & F.col("Price").isNotNull() & ~F.isnan("Price"))
     guess = 100 * F.col("SquareFeet") + 5000 * F.col("Bedrooms") + 3000 * F.col("Bathrooms")
-    m = metrics_of(s, guess, F.col("Price"))
-    return m.select("rows", F.round("rmse", 6).alias("rmse"), F.round("r2", 9).alias("r2"))
+    return metrics_of(s, guess, F.col("Price"))
 
 
 def sql_select_limit(spark: SparkSession, root: str, n: int = 5000) -> DataFrame:
@@ -339,8 +338,8 @@ WHERE ListedAt IS NOT NULL AND high IS NOT NULL AND epoch_us(high) - epoch_us(Li
 """
 
 REGRESSION_METRICS_SQL = """
-SELECT count(*) AS rows, round(sqrt(avg(e * e)), 6) AS rmse,
-       round(1 - sum(e * e) / (var_pop(Price) * count(*)), 9) AS r2
+SELECT count(*) AS rows, sqrt(avg(e * e)) AS rmse,
+       1 - sum(e * e) / (var_pop(Price) * count(*)) AS r2
 FROM (SELECT Price, CAST(100 * SquareFeet + 5000 * Bedrooms + 3000 * Bathrooms AS DOUBLE) - Price AS e
       FROM staged_listings
       WHERE SquareFeet IS NOT NULL AND Bedrooms IS NOT NULL AND Bathrooms IS NOT NULL

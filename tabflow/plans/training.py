@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.operators import metrics, models
+from tabflow.operators import metrics, models, versions
 from tabflow.operators.features import with_split
 from tabflow.operators.models import EDUCATION_SPEC, PRICE_SPEC, ModelSpec
 from tabflow.plans.bank import bank, prospect_features, prospects
@@ -245,6 +245,48 @@ def model_drift_report(spark: SparkSession, root: str, path: str | None = None)
     return compare_scores(models.load_model(path), held_out, newer)
 
 
+def keep_better(candidate: PipelineModel, folder: str, held_out: DataFrame, spec: ModelSpec = PRICE_SPEC) -> DataFrame:
+    """Publish a regression model to ``folder`` only if it beats the current one there.
+
+    Both score ``held_out``, which neither may have been trained on; the lower error wins,
+    and the current model on a tie. Without a current model, or if only the candidate's
+    error is defined, the candidate is published. Returns a row for each model: ``model``
+    (saved or retrained), ``scored_rows``, ``rmse``, ``r2`` and ``kept``.
+    """
+    spark = held_out.sparkSession
+    scores = {}
+    if versions.current_version(spark, folder) is not None:
+        scores["saved"] = versions.load_current(spark, folder)
+    scores["retrained"] = candidate
+    scores = {name: metrics.regression_metrics(models.predict(model, held_out), "prediction", spec.target).first()
+              for name, model in scores.items()}
+    error = {name: float("inf") if m.rmse is None or m.rmse != m.rmse else m.rmse for name, m in scores.items()}
+    kept = "retrained" if "saved" not in scores or error["retrained"] < error["saved"] else "saved"
+    if kept == "retrained":
+        versions.publish(candidate, folder, spark)
+    report(f"keep the better {spec.target} model", kept=kept, **{f"{name}_rmse": m.rmse for name, m in scores.items()})
+    return spark.createDataFrame([(name, m.rows, m.rmse, m.r2, name == kept) for name, m in scores.items()],
+                                 "model string, scored_rows bigint, rmse double, r2 double, kept boolean")
+
+
+def keep_better_price_model(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Retrain the price model on the staged listings; it replaces the saved one if it is better.
+
+    The saved model is the one the warehouse's listings give; it is published to ``folder``
+    first. Both models are compared on the staged listings that were held out. Returns a
+    row for each model with its training rows, scores and whether it was kept.
+    """
+    folder = folder or scratch_path(spark, "price-models")
+    old, _ = models.split_rows(models.usable_rows(table(spark, root, WAREHOUSE), PRICE_SPEC), PRICE_SPEC)
+    new, held_out = models.split_rows(models.usable_rows(staged(spark, root), PRICE_SPEC), PRICE_SPEC)
+    saved, _ = models.fit_model(old, PRICE_SPEC, **PRICE_FOREST)
+    versions.publish(saved, folder, spark)
+    retrained, _ = models.fit_model(new, PRICE_SPEC, **PRICE_FOREST)
+    compared = keep_better(retrained, folder, held_out)
+    rows = F.when(F.col("model") == "saved", F.lit(old.count())).otherwise(F.lit(new.count()))
+    return compared.select("model", rows.cast("bigint").alias("train_rows"), "scored_rows", "rmse", "r2", "kept")
+
+
 def held_out_rows_seen_in_training(spark: SparkSession, root: str) -> DataFrame:
     """Held-out listings that equal training rows in all features and the price.
 

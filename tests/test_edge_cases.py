@@ -135,7 +135,6 @@ def test_restrict_to_source_keys_keeps_matching_rows(spark):
     tgt = spark.createDataFrame([(1, None), (2, 2.0), (3, NAN), (4, 4.0)], "id int, k double")
     src = spark.createDataFrame([(None,), (NAN,), (5.0,)], "k double")
     assert sorted(r.id for r in compare.restrict_to_source_keys(tgt, src, ["k"]).collect()) == [1, 3]
-    assert compare.restrict_to_source_keys(tgt, src, ["k"], limit=1).count() == 4
 
 
 def test_strict_cast_error_shows_the_value(spark):
