@@ -12,30 +12,33 @@ a grouping that spreads over the cluster.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabflow.llm.bitfilter import bit_table, may_hold
 from tabflow.llm.suffixes import LENGTH, has_earlier_copy
-from tabflow.llm.textarrays import Block, blocks, prefix_sums, rolling_hashes, sliding_minimum, span_hashes
+from tabflow.llm.textarrays import Block, byte_blocks, prefix_sums, rolling_hashes, sliding_minimum, span_hashes
 from tabflow.session import materialize
 
 _GRAM = 32
 _FILTER_SLOTS = 1 << 21
 _ID_SLOTS = 1 << 20
-_SORT_BYTES = 1 << 22
-_SLOT_BITS = 23
+_SORT_BYTES = 1 << 20
+_SLOT_BITS = 20
 
 #: Buckets of more different texts or bytes than this are not sorted in one place.
 CROWDED = 100_000
 CROWDED_BYTES = 1 << 24
 
 
-def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: Sequence[str] = ()
+) -> DataFrame:
     """Remove each byte inside a 100-byte string that also starts earlier in the corpus.
 
     Earlier means a smaller id, or the same text and a smaller start. Strings are judged
@@ -44,7 +47,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes),
     ``kept_sha256`` (of the remaining bytes) and ``kept`` (the remaining text, without
-    characters that were cut in two).
+    characters that were cut in two). The columns named in ``carried`` come along in a
+    struct ``row``, which saves joining them again.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     anchors = texts.mapInArrow(_scan(None), "anchor long")
@@ -95,13 +99,17 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "spans",
     )
     spanned = bit_table(spans.select(F.xxhash64("id").alias("key")), "key", _ID_SLOTS)
-    keyed = texts.withColumn("key", F.xxhash64("id"))
-    to_cut = keyed.mapInArrow(_pick(spanned), "id long, text string").join(spans, "id", "left")
-    schema = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
-    result = to_cut.select("id", "text", "starts", "stops").mapInArrow(_cut, schema).unionByName(
+    row = F.struct(*[F.col(f"`{c}`") for c in carried]) if carried else F.lit(True)
+    whole = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"), row.alias("row"))
+    keyed = whole.withColumn("key", F.xxhash64("id"))
+    to_cut = keyed.mapInArrow(_pick(spanned), whole.schema).join(spans, "id", "left")
+    schema = StructType.fromDDL(
+        "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+    ).add(whole.schema["row"])
+    result = to_cut.select("id", "text", "row", "starts", "stops").mapInArrow(_cut, schema).unionByName(
         keyed.mapInArrow(_keep_whole(spanned), schema)
     )
-    return result.withColumnRenamed("id", id_column)
+    return (result if carried else result.drop("row")).withColumnRenamed("id", id_column)
 
 
 def _later_places(strings: DataFrame) -> DataFrame:
@@ -178,13 +186,13 @@ def _scan(
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block, before in byte_blocks(batch.column(1), LENGTH - 1):
                 starts, counts, anchors, variants, text_of, again = _runs(block)
                 if repeated is None:
                     yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64))], names=["anchor"])
                     continue
                 ids = batch.column(0).to_numpy()[block.first_row + text_of]
-                own = starts - block.offsets[text_of]
+                own = starts - block.offsets[text_of] + before
                 if marks is None and again.any():
                     run, at = _each_start(starts[again], counts[again])
                     held = _held_before(block, run, at)
@@ -193,7 +201,7 @@ def _scan(
                     none = pa.nulls(len(first), pa.int64())
                     yield pa.RecordBatch.from_arrays(
                         [none, none, pa.array(ids[again][run[first]]),
-                         pa.array(at[first] - block.offsets[text_of[again][run[first]]]),
+                         pa.array(at[first] - block.offsets[text_of[again][run[first]]] + before),
                          pa.array(np.diff(np.append(first, len(at))).astype(np.int32))],
                         names=["anchor", "variant", "id", "start", "starts"],
                     )
@@ -291,7 +299,7 @@ def _pick(spanned: np.ndarray):
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(spanned, batch.column(2).to_numpy().view(np.uint64)))).select([0, 1])
+            yield batch.filter(pa.array(may_hold(spanned, batch.column(3).to_numpy().view(np.uint64)))).select([0, 1, 2])
 
     return pick
 
@@ -301,10 +309,10 @@ def _keep_whole(spanned: np.ndarray):
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(~may_hold(spanned, batch.column(2).to_numpy().view(np.uint64))))
+            batch = batch.filter(pa.array(~may_hold(spanned, batch.column(3).to_numpy().view(np.uint64))))
             none = pa.nulls(len(batch), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), none, none], names=["id", "text", "starts", "stops"]
+                [*batch.columns[:3], none, none], names=["id", "text", "row", "starts", "stops"]
             )
 
     return lambda batches: _cut(whole(batches))
@@ -314,7 +322,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
     for batch in batches:
         rows = []
-        for key, text, starts, stops in zip(*batch.columns):
+        for key, text, starts, stops in zip(*(batch.column(i) for i in (0, 1, 3, 4))):
             data = text.as_buffer().to_pybytes() if text.is_valid else b""
             kept, end, spans = [], 0, 0
             if starts.is_valid:
@@ -331,4 +339,5 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows.append((key.as_py(), len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
         types = [pa.int64()] * 4 + [pa.string()] * 2
         columns = list(zip(*rows)) or [[]] * len(names)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        arrays = [pa.array(c, t) for c, t in zip(columns, types)]
+        yield pa.RecordBatch.from_arrays([*arrays, batch.column(2)], names=[*names, "row"])

@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(
@@ -56,6 +56,23 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         row = end
 
 
+def byte_blocks(texts: pa.Array, overlap: int, limit: int = 0) -> Iterator[tuple[Block, int]]:
+    """Like ``blocks``, but a text longer than the limit comes in pieces that share ``overlap`` bytes.
+
+    With each block comes the number of bytes of its first text that stand before it. How
+    a text is cut depends on its length only.
+    """
+    limit = limit or BLOCK_BYTES
+    for block in blocks(texts, limit):
+        size = len(block.data)
+        if size <= limit:
+            yield block, 0
+            continue
+        for start in range(0, max(size - overlap, 1), limit):
+            data = block.data[start : start + limit + overlap]
+            yield Block(block.first_row, data, np.array([0, len(data)])), start
+
+
 def word_blocks(texts: pa.Array, is_word: np.ndarray, overlap: int, limit: int = 0) -> Iterator[tuple[Block, int]]:
     """Like ``blocks``, but a text longer than the limit comes in pieces, cut between words.
 
