@@ -28,20 +28,28 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its 5-word shingles."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group that shares 80% of its 5-word shingles.
+
+    Documents without an id aren't compared and stay.
+    """
+    known = docs.where("doc_id is not null")
+    kept = near_duplicates(known).where("kept").select("doc_id")
+    return known.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 100 bytes or more that stand in earlier ones.
 
-    A document that consists of such passages only is gone; one that had no text stays.
+    A document that consists of such passages only is gone; one that had no text stays, and
+    so does one without an id.
     """
-    left = remove_repeats(docs).where("n_removed < n_bytes or n_bytes = 0").select("doc_id", "kept")
-    others = docs.withColumn("had_text", F.col("text").isNotNull()).drop("text")
-    text = F.when(F.col("had_text"), F.col("kept"))
-    return others.join(left, "doc_id").withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    known = F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    cut = remove_repeats(docs.where(known), carried=[c for c in docs.columns if c != "text"])
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    left = cut.where("n_removed < n_bytes or n_bytes = 0").select(
+        *[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns]
+    )
+    return left.unionByName(docs.where(~known))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
