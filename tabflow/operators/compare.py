@@ -61,6 +61,11 @@ def _key_columns(df: DataFrame, keys: Sequence[str], prefix: str, null_safe: boo
     return out
 
 
+def row_digest(df: DataFrame, keys: Sequence[str]) -> Column:
+    """128-bit digest of the named columns, equal where ``new_rows`` finds rows equal (null-safe)."""
+    return F.md5(F.to_json(F.struct(*_key_columns(df, keys, "k", True))).cast("binary"))
+
+
 def new_rows(
     source: DataFrame, target: DataFrame, keys: Sequence[str] | None = None, null_safe: bool = True,
 ) -> DataFrame:

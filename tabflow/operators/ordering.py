@@ -21,10 +21,12 @@ bounded by the number of partitions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegralType, StructField, StructType
 
 from tabflow.session import materialize
 
@@ -58,18 +60,62 @@ def with_row_index(
                     .cast("bigint").alias(name)))
 
 
+#: Leading bits by which one pass of a selection counts keys: at most this many counts a range.
+_RADIX_BITS = 12
+
+
 def keys_at_positions(df: DataFrame, key: str, positions: Sequence[int]) -> dict[int, object]:
     """The values of ``key`` at 1-based positions of ascending order, nulls first.
 
-    Only the key column is sorted, once for all positions. Positions past the end are absent.
+    Whole-number keys are found by radix selection, without sorting. Of other keys, only the
+    key column is sorted, once for all positions. Positions past the end are absent.
     """
     wanted = sorted({int(p) for p in positions if p >= 1})
     if not wanted:
         return {}
+    if isinstance(df.schema[key].dataType, IntegralType):
+        return _select_whole_numbers(df, key, wanted)
     numbered = with_row_index(df.select(key), [key], name="_pos")
     return {int(r["_pos"]): r[key] for r in numbered.where(F.col("_pos").isin(wanted)).collect()}
 
 
+def _select_whole_numbers(df: DataFrame, key: str, positions: Sequence[int]) -> dict[int, int | None]:
+    """Keys at positions by radix selection.
+
+    Keys are counted by their leading bits. The counts tell in which range a position lies,
+    and only keys of such ranges are counted by their next bits. A pass reads the key column,
+    sends one count per range to the driver and shuffles nothing else. Each pass settles 12
+    bits: two passes for up to 16 million dense keys, six for any 64-bit keys.
+    """
+    k = F.col(f"`{key}`").cast("bigint")
+    low, high, known, rows = df.agg(F.min(k), F.max(k), F.count(k), F.count(F.lit(1))).first()
+    nulls = rows - known
+    found: dict[int, int | None] = {p: None for p in positions if p <= nulls}
+    shift = None
+    # Each open position with its range (the leading bits) and its rank there.
+    left = {p: (0, p - nulls) for p in positions if nulls < p <= rows}
+    inside = k.isNotNull()
+    while left and shift != 0:
+        before = shift
+        if before is None:  # leading bits that all keys share are skipped
+            shift = max(0, (high - low).bit_length() - _RADIX_BITS)
+        else:
+            shift = max(0, before - _RADIX_BITS)
+        counted = df.where(inside).groupBy(F.shiftright(k, shift).alias("range")).count().collect()
+        counts = sorted((r["range"], r["count"]) for r in counted)
+        for p, (bits, rank) in left.items():
+            for value, count in counts:
+                if before is not None and value >> (before - shift) != bits:
+                    continue
+                if rank <= count:
+                    left[p] = value, rank
+                    break
+                rank -= count
+        spans = sorted({bits for bits, _ in left.values()})
+        inside = reduce(or_, [k.between(bits << shift, ((bits + 1) << shift) - 1) for bits in spans], F.lit(False))
+    return found | {p: bits for p, (bits, _) in left.items()}
+
+
 def head_by_key(df: DataFrame, key: str, n: int) -> DataFrame:
     """Rows at positions ``<= n`` of ascending ``key`` order, for a unique key.
 

@@ -14,6 +14,7 @@ from tabflow.functions.text import normalize_area
 from tabflow.operators import compare, ordering, profile, quality, reconcile
 from tabflow.operators.features import category_dictionary
 from tabflow.operators.metrics import regression_metrics as metrics_of
+from tabflow.plans.loads import bucketed_load, full_load
 from tabflow.plans.tables import STAGED, WAREHOUSE, share, table
 from tabflow.session import fresh_database
 from tabflow.sources.sql import run_sql, select_all_ordered
@@ -173,6 +174,19 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return metrics_of(s, guess, F.col("Price"))
 
 
+def repeated_loads_into_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that three loads of the staged listings append to one bucketed table.
+
+    The first load brings the 80% with the smallest ids, the second all listings, and the
+    third all again, which must append nothing.
+    """
+    s = staged(spark, root)
+    name = f"{fresh_database(spark, 'warehouse')}.listings"
+    first = ordering.head_by_key(s, "id", share(s.count(), 80))
+    appended = [(i, bucketed_load(batch, name).appended) for i, batch in enumerate((first, s, s), 1)]
+    return spark.createDataFrame(appended, "load int, appended bigint")
+
+
 def sql_select_limit(spark: SparkSession, root: str, n: int = 5000) -> DataFrame:
     """``SELECT *`` of the registered staging table in id order, ``LIMIT :n`` bound."""
     view = "staged_listings_view"
@@ -202,8 +216,6 @@ def price_by_area_report(spark: SparkSession, root: str) -> DataFrame:
 
 def full_load_warehouse(spark: SparkSession, root: str, n: int | None = None, target: str | None = None) -> DataFrame:
     """Replace a warehouse table with the first 60% of staging rows by id; read back."""
-    from tabflow.plans.loads import full_load
-
     target = target or f"{fresh_database(spark, 'warehouse')}.warehouse_listings"
     return full_load(staged(spark, root), target, n=n, key="id", percent=60)
 
@@ -235,6 +247,19 @@ SELECT s.* FROM staged_listings s
 WHERE NOT EXISTS (SELECT 1 FROM warehouse_listings w WHERE w.id = s.id)
 """
 
+BUCKETED_LOADS_SQL = """
+WITH s AS (SELECT *, row_number() OVER (ORDER BY id) <= (SELECT count(*) * 80 // 100 FROM staged_listings) AS early
+           FROM staged_listings)
+SELECT 1::INT AS load, count(*) FILTER (early) AS appended FROM s
+UNION ALL
+SELECT 2, count(*) FROM s WHERE NOT early AND NOT EXISTS (
+    SELECT 1 FROM s e WHERE e.early AND e.SquareFeet IS NOT DISTINCT FROM s.SquareFeet
+    AND e.Bedrooms IS NOT DISTINCT FROM s.Bedrooms AND e.Bathrooms IS NOT DISTINCT FROM s.Bathrooms
+    AND e.Neighborhood IS NOT DISTINCT FROM s.Neighborhood AND e.YearBuilt IS NOT DISTINCT FROM s.YearBuilt
+    AND e.Price IS NOT DISTINCT FROM s.Price)
+UNION ALL SELECT 3, 0
+"""
+
 NEW_ROW_COUNT_SQL = f"SELECT count(*) AS new_rows FROM ({NEW_ROWS_WHOLE_ROW_SQL})"
 
 HEAD_BY_POSITION_SQL = """

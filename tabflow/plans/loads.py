@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.compare import LISTING_DATA_COLUMNS, new_rows
+from tabflow.operators.compare import LISTING_DATA_COLUMNS, new_rows, row_digest
 from tabflow.operators.ordering import head_by_key, keys_at_positions
 from tabflow.reporting import report
 from tabflow.session import materialize
@@ -85,6 +85,42 @@ def incremental_load(
     return LoadResult(delta, appended)
 
 
+#: Digest of the compared columns, by which a bucketed table is dealt out.
+ROW_KEY = "row_key"
+
+
+def bucketed_load(
+    source: DataFrame, table: str, keys: Sequence[str] = LISTING_DATA_COLUMNS, buckets: int | None = None,
+) -> LoadResult:
+    """Append the source rows that a bucketed table lacks, without shuffling the table.
+
+    Meant for tables that take many loads: each compares new rows with all that are there.
+    The table has the source's columns and ``row_key``, a 128-bit digest of ``keys`` (null
+    equals null, NaN equals NaN). It is stored in buckets of that digest, so a load moves only
+    the source; of the table, it reads the digests. An absent table is created with ``buckets``
+    buckets, by default as many as the session has shuffle partitions; fewer would make
+    Spark shuffle the table after all.
+    """
+    spark = source.sparkSession
+    keyed = source.withColumn(ROW_KEY, row_digest(source, keys))
+    if not table_exists(spark, table):
+        db = _database_of(table)
+        if db:
+            ensure_database(spark, db)
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        keyed.limit(0).write.bucketBy(count, ROW_KEY).sortBy(ROW_KEY).saveAsTable(table)
+    # Rows dealt out like the buckets are written as one file for each.
+    delta = materialize(rows_not_in_buckets(keyed, read_table(spark, table)), "load-delta")
+    appended = append_table(delta.repartition(ROW_KEY), table, by="name")
+    report("bucketed_load", table=table, appended=appended)
+    return LoadResult(delta.drop(ROW_KEY), appended)
+
+
+def rows_not_in_buckets(keyed: DataFrame, table: DataFrame) -> DataFrame:
+    """Rows whose digest the table lacks."""
+    return keyed.join(table.select(ROW_KEY), ROW_KEY, "left_anti").select(*[F.col(f"`{c}`") for c in keyed.columns])
+
+
 def incremental_load_by_key(source: DataFrame, table: str, key: str = "id", n: int | None = None,
                             percent: int | None = 80) -> LoadResult:
     """Append source rows whose ``key`` the table lacks; data values play no part."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tabflow.operators import compare
 from tabflow.operators.compare import LISTING_DATA_COLUMNS, new_rows
 from tabflow.plans import loads
 from tabflow.session import fresh_database
@@ -111,3 +112,34 @@ def test_failed_overwrite_leaves_the_old_table(spark):
     assert read_table(spark, name).count() == 3
     overwrite_table(read_table(spark, name).where("id > 0"), name)
     assert sorted(r.id for r in read_table(spark, name).collect()) == [1, 2]
+
+
+def test_bucketed_load_appends_what_the_plain_load_does(spark):
+    rows = [(1, 2.0, None), (2, float("nan"), "a"), (3, -0.0, "a"), (4, None, None)] + [(9, 7.0, "hot")] * 50
+    later = [(1, 2.0, None), (5, float("nan"), "a"), (6, 0.0, "a"), (7, None, None), (8, None, "b"), (8, None, "b"), (9, 7.0, "c")]
+    schema = "id int, price double, area string"
+    first, second = spark.createDataFrame(rows, schema), spark.createDataFrame(later, schema)
+    db = fresh_database(spark, "buckets")
+    for batch, appended in ((first, len(rows)), (second, 3), (second, 0)):
+        plain = loads.incremental_load(batch, f"{db}.plain", ["price", "area"], percent=None)
+        bucketed = loads.bucketed_load(batch, f"{db}.bucketed", ["price", "area"])
+        assert bucketed.appended == plain.appended == appended
+        assert bucketed.rows.count() == appended
+    tables = [spark.read.table(f"{db}.{name}").select("id", "price", "area") for name in ("plain", "bucketed")]
+    assert tables[0].exceptAll(tables[1]).isEmpty() and tables[1].exceptAll(tables[0]).isEmpty()
+
+
+def test_a_load_into_buckets_shuffles_the_source_only(spark):
+    db = fresh_database(spark, "buckets")
+    loads.bucketed_load(spark.range(3000), f"{db}.ids", ["id"])
+    source = spark.range(2000, 4000)
+    keyed = source.withColumn(loads.ROW_KEY, compare.row_digest(source, ["id"]))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        delta = loads.rows_not_in_buckets(keyed, spark.read.table(f"{db}.ids"))
+        assert delta.count() == 1000
+        plan = delta._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan

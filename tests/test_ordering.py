@@ -90,3 +90,16 @@ def test_late_rows_do_not_depend_on_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert found[0] == found[1] == [(2, 1_730_613_000, 87_000), (3, 1_730_609_400, 90_600)]
+
+
+@pytest.mark.parametrize("keys", [
+    [None, None, 5, 5, 5, -3, 0], [-(1 << 63), (1 << 63) - 1, 0, -1, 1, None], [7] * 9,
+    [(i * 2654435761) % (1 << 61) - (1 << 60) for i in range(3000)] + [None] * 5 + [12345] * 40, [None], [],
+])
+def test_keys_at_positions_of_any_whole_numbers(spark, keys):
+    df = spark.createDataFrame([(k,) for k in keys], "`a key` long")
+    ordered = sorted(keys, key=lambda k: (k is not None, k or 0))
+    positions = [0, *range(1, 12), 1500, len(keys), len(keys) + 1]
+    assert ordering.keys_at_positions(df, "a key", positions) == {
+        p: ordered[p - 1] for p in positions if 1 <= p <= len(keys)
+    }

@@ -14,6 +14,7 @@ CASES = [
     (listings.new_rows_strict_nulls, listings.NEW_ROWS_STRICT_SQL),
     (listings.new_rows_by_key, listings.NEW_ROWS_BY_KEY_SQL),
     (listings.row_count, listings.NEW_ROW_COUNT_SQL),
+    (listings.repeated_loads_into_buckets, listings.BUCKETED_LOADS_SQL),
     (listings.head_by_position, listings.HEAD_BY_POSITION_SQL),
     (listings.position_range_slice, listings.POSITION_RANGE_SLICE_SQL),
     (listings.first_n_by_order, listings.FIRST_N_BY_ORDER_SQL),
