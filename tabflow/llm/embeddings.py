@@ -9,6 +9,7 @@ once more, so that links the tables missed there count, too.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import acos, ceil, log, pi
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,15 @@ from pyspark.sql import functions as F
 from tabflow.llm.groups import block_pairs, connected_components, forest, whole_groups
 from tabflow.session import materialize
 
-CHUNK_BITS = 16
-ROTATIONS = 8
 SAMPLE_ROWS = 10_000
+
+#: Bits of one rotation's code, and the fewest and most bits of a table's key.
+CODE_BITS = 64
+KEY_BITS = range(16, 33)
+
+#: Pairs at the threshold that may share no table, and unlike vectors that one meets in all of them.
+MISSED = 0.06
+MET_BY_CHANCE = 10
 _BLOCK_ROWS = 2048
 
 #: Groups up to this size are compared all at once, row by shifted row.
@@ -32,38 +39,43 @@ def near_duplicate_vectors(
     threshold: float = 0.9,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    code_bits: int = 64,
 ) -> DataFrame:
     """Links between vectors whose cosine is at least ``threshold``, in double precision.
 
     Returns the id, ``n_links`` (other vectors linked directly), ``component_id`` (the
     smallest id reachable by links) and ``kept`` (the vector is that one). Vectors that
-    are null, zero, or hold null or non-finite components link with nothing, nor do
-    those whose length isn't the most common one. Ids must be unique.
-
-    The rotations are learned from ``SAMPLE_ROWS`` vectors; every vector is indexed. At
-    the threshold 0.9 a pair shares one of the 32 tables with a chance of about 94%,
-    which rises quickly above it. Equal vectors are one row with a count until the end,
-    and large groups are compared in pairs of blocks; pairs are never written out.
+    are null, zero, or hold null or non-finite components link with nothing. Vectors of
+    different lengths are never linked; each length has its own tables, so there should be
+    as few as there are embedding models. Ids must be unique.
+
+    The rotations are learned from ``SAMPLE_ROWS`` vectors of each length; every vector is
+    indexed. A pair at the threshold shares a table with a chance of about 94%, which rises
+    quickly above it. With more vectors, keys get longer and tables more, so that a vector
+    meets as few unlike ones as before. Equal vectors are one row with a count until the
+    end, and large groups are compared in pairs of blocks; pairs are never written out.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
     length = F.aggregate("v", F.lit(0.0).cast("double"), lambda total, x: total + x * x)
     usable = rows.where(length.isNotNull() & (length > 0) & (length < float("inf")))
-    common = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("v") == (common.n if common else 0))
     classes = materialize(
         usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").toPandas()["v"]
-    rotations = learn_rotations(np.stack(sample) if len(sample) else np.empty((0, 1)), code_bits)
+    codes = {}
+    for width, count in classes.groupBy(F.size("v")).count().where("count > 1").collect():
+        sample = classes.where(F.size("v") == width).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
+        bits, tables = plan_tables(count, threshold)
+        codes[width] = bits, learn_rotations(np.stack(sample.select("v").toPandas()["v"]), bits * tables)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = table_keys(_matrix(batch.column(1)), rotations)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column(0).to_numpy(), keys.shape[1])), pa.array(keys.ravel())],
-                names=["id", "group"],
-            )
+            widths = np.diff(batch.column(1).offsets.to_numpy())
+            for width in set(widths.tolist()) & set(codes):
+                part = batch.filter(pa.array(widths == width))
+                keys = table_keys(_matrix(part.column(1)), *codes[width]) | width << 44
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part.column(0).to_numpy(), keys.shape[1])), pa.array(keys.ravel())],
+                    names=["id", "group"],
+                )
 
     keys = classes.select("id", "v").mapInArrow(index, "id long, group long")
     shared = keys.groupBy("group").agg(F.count("*").alias("rows")).where("rows > 1")
@@ -92,42 +104,57 @@ def near_duplicate_vectors(
     )
 
 
+def plan_tables(count: int, threshold: float) -> tuple[int, int]:
+    """Bits of a key and number of tables for so many vectors.
+
+    Each bit of two vectors at the threshold is the same with the chance that a random
+    plane doesn't part them.
+    """
+    same = 1 - acos(threshold) / pi
+    for bits in KEY_BITS:
+        tables = ceil(log(MISSED) / log(1 - same**bits))
+        if count * tables <= MET_BY_CHANCE << bits:
+            break
+    return bits, tables
+
+
 def learn_rotations(sample: np.ndarray, bits: int, steps: int = 30) -> np.ndarray:
-    """Projections (dimensions x all bits) whose signs are balanced codes of the vectors.
+    """Projections (dimensions x bits) whose signs are balanced codes of the vectors.
 
-    For each of ``ROTATIONS`` random starts, the main directions of the sample are
+    From one random start after another, the main directions of the sample are
     rotated until the projected vectors lie as close to their signs as possible.
     """
     rng = np.random.Generator(np.random.PCG64(77))
     width = sample.shape[1]
-    if not len(sample):
-        return np.zeros((width, ROTATIONS * bits))
     sample = sample / np.linalg.norm(sample, axis=1)[:, None]
     _, main = np.linalg.eigh(sample.T @ sample)
-    main = main[:, ::-1][:, : min(bits, width)]
+    main = main[:, ::-1][:, : min(CODE_BITS, width)]
     projected = sample @ main
     found = []
-    for _ in range(ROTATIONS):
-        columns = []
-        while sum(x.shape[1] for x in columns) < bits:
-            rotation = np.linalg.qr(rng.standard_normal((main.shape[1],) * 2))[0]
-            for _ in range(steps):
-                left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation))
-                rotation = left @ right
-            columns.append(main @ rotation)
-        found.append(np.hstack(columns)[:, :bits])
-    return np.hstack(found)
-
-
-def table_keys(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
+    for _ in range(-(-bits // main.shape[1])):
+        rotation = np.linalg.qr(rng.standard_normal((main.shape[1],) * 2))[0]
+        for _ in range(steps):
+            left, _, right = np.linalg.svd(projected.T @ np.sign(projected @ rotation))
+            rotation = left @ right
+        found.append(main @ rotation)
+    return np.hstack(found)[:, :bits]
+
+
+def table_keys(vectors: np.ndarray, bits: int, rotations: np.ndarray) -> np.ndarray:
     """For each vector, its key in every table: the table's number and a chunk of the code."""
-    bits = (vectors @ rotations > 0).reshape(len(vectors), -1, CHUNK_BITS)
-    chunks = bits @ (1 << np.arange(CHUNK_BITS, dtype=np.int64))
-    return chunks + (np.arange(bits.shape[1], dtype=np.int64) << CHUNK_BITS)
+    signs = (vectors @ rotations > 0).reshape(len(vectors), -1, bits)
+    chunks = signs @ (1 << np.arange(bits, dtype=np.int64))
+    return chunks | np.arange(signs.shape[1], dtype=np.int64) << 32
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(len(column), -1) if len(column) else np.empty((0, 1))
+    """Vectors as rows, shorter ones filled up with zeros, which no product sees."""
+    widths = np.diff(column.offsets.to_numpy())
+    if len(set(widths.tolist())) == 1:
+        return column.flatten().to_numpy().reshape(len(column), -1)
+    rows = np.zeros((len(column), widths.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < widths[:, None]] = column.flatten().to_numpy()
+    return rows
 
 
 def _compare(threshold: float, links: bool):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tabflow.llm import embeddings
-from tabflow.llm.embeddings import learn_rotations, near_duplicate_vectors, table_keys
+from tabflow.llm.embeddings import learn_rotations, near_duplicate_vectors, plan_tables, table_keys
 
 
 def made_up_vectors():
@@ -51,5 +51,28 @@ def test_tables_find_pairs_at_the_threshold():
     across = rng.normal(size=a.shape)
     across -= (across * a).sum(1)[:, None] * a
     b = 0.9 * a + np.sqrt(1 - 0.81) * across / np.linalg.norm(across, axis=1)[:, None]
-    rotations = learn_rotations(np.vstack([a, b]), 64)
-    assert (table_keys(a, rotations) == table_keys(b, rotations)).any(axis=1).mean() >= 0.9
+    for count in (3000, 200_000):
+        bits, tables = plan_tables(count, 0.9)
+        rotations = learn_rotations(np.vstack([a, b]), bits * tables)
+        assert (table_keys(a, bits, rotations) == table_keys(b, bits, rotations)).any(axis=1).mean() >= 0.9
+
+
+def test_vectors_meet_few_others_however_many_there_are():
+    for count in (20_000, 200_000):
+        vectors = np.random.default_rng(5).normal(size=(count, 64))
+        bits, tables = plan_tables(count, 0.9)
+        keys = table_keys(vectors, bits, learn_rotations(vectors[:5000], bits * 4, steps=5))
+        met = sum(np.square(np.unique(column, return_counts=True)[1]).sum() for column in keys.T) / len(vectors) - 4
+        assert met / 4 * tables < 15
+
+
+def test_each_length_is_compared_on_its_own(spark):
+    rng = np.random.default_rng(3)
+    long, short = rng.normal(size=(22, 16)), rng.normal(size=8)
+    rows = [*long.tolist(), short.tolist(), (short * 2).tolist(), (short + 0.01).tolist(), [3.0], [1.0] * 5, long[4].tolist()]
+    data = [(i, v) for i, v in enumerate(rows)]
+    got = {r.vec_id: (r.n_links, r.component_id)
+           for r in near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i] for i in (22, 23, 24)] == [(2, 22)] * 3
+    assert got[4] == got[27] == (1, 4)
+    assert all(got[i] == (0, i) for i in range(27) if i not in (4, 22, 23, 24))
