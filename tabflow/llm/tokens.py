@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 1 << 19
-PIECE_CHARS = 1 << 16
-
-#: One space between letters or digits. Pre-tokenizers that attach a space to the
-#: word after it always start a new piece there.
-_SAFE_CUT = re.compile(r"[^\W_](?= [^\W_])")
+from tabflow.llm.wordencoder import word_encoder
 
 
 def count_tokens(
@@ -24,26 +17,27 @@ def count_tokens(
 ) -> DataFrame:
     """Number of tokens of every text, as the ``tokenizers`` library encodes it.
 
-    ``tokenizer_file`` is a tokenizer in JSON form with a byte-level split; it is
-    read here and sent to the tasks, so executors need no copy of the file. No
-    begin or end tokens are added. Special tokens written in a text count as the
-    library's default has it.
+    ``tokenizer_file`` is a tokenizer in JSON form; it is read here and sent to the
+    tasks, so executors need no copy of the file. No begin or end tokens are added.
+    Special tokens written in a text count as the library's default has it.
 
     Returns the id, ``n_bytes`` (UTF-8) and ``n_tokens``, a row for each row of
-    ``docs``. A null or empty text has 0 of both. Texts go to the encoder in
-    batches of similar size in bytes; a long text is cut at spaces between words,
-    where the split of the text starts anew in any case, so counts stay exact.
+    ``docs``. A null or empty text has 0 of both. Texts are encoded in batches of
+    similar size in bytes; a long text is cut where the tokenizer's split of the text
+    starts anew in any case, so counts stay exact. Other than byte-level tokenizers get
+    every text whole.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder = word_encoder(definition)
         for batch in batches:
-            counts = _token_counts(encoder, batch.column(1))
+            counts = np.zeros(len(batch), np.int64)
+            for first, _, offsets in encoder.encode(batch.column(1)):
+                counts[first : first + len(offsets) - 1] += np.diff(offsets)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(counts, pa.int64())],
-                names=[id_column, "n_bytes", "n_tokens"],
+                [batch.column(0), batch.column(2), pa.array(counts)], names=[id_column, "n_bytes", "n_tokens"]
             )
 
     id_type = docs.schema[id_column].dataType.simpleString()
@@ -51,48 +45,3 @@ def count_tokens(
     return docs.select(id_column, text_column, size.alias("n_bytes")).mapInArrow(
         count, f"`{id_column}` {id_type}, n_bytes long, n_tokens long"
     )
-
-
-def pieces(text: str, limit: int = PIECE_CHARS) -> Iterator[str]:
-    """Cut a text into parts of about ``limit`` characters that encode independently."""
-    start = 0
-    while len(text) - start > limit:
-        cut = _SAFE_CUT.search(text, start + limit)
-        if cut is None:
-            break
-        yield text[start : cut.end()]
-        start = cut.end()
-    yield text[start:]
-
-
-def _token_counts(encoder, texts: pa.Array) -> list[int]:
-    counts = [0] * len(texts)
-    rows: list[int] = []
-    parts: list[str] = []
-    size = 0
-
-    def encode() -> None:
-        for row, encoding in zip(rows, encoder.encode_batch_fast(parts, add_special_tokens=False)):
-            counts[row] += len(encoding)
-
-    for row, text in enumerate(texts):
-        for part in pieces(text.as_py() or ""):
-            rows.append(row)
-            parts.append(part)
-            size += len(part)
-            if size >= BATCH_BYTES:
-                encode()
-                rows, parts, size = [], [], 0
-    encode()
-    return counts
-
-
-@lru_cache(maxsize=2)
-def _encoder(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    encoder = Tokenizer.from_str(definition)
-    encoder.no_truncation()
-    encoder.no_padding()
-    return encoder

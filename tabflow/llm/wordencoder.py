@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,6 +22,10 @@ from tabflow.llm.textarrays import Block, blocks, prefix_sums, span_hashes
 
 BLOCK_BYTES = 1 << 19
 
+#: A letter or digit before a sign: encoding starts anew at the sign. Special tokens hold
+#: no such signs.
+_BEFORE_SIGN = re.compile(r"[^\W_](?=[^\w\s\x00-\x7f])")
+
 #: Words that are remembered, and how many ids each may have.
 _SLOTS = 1 << 22
 _IDS = 6
@@ -54,13 +59,14 @@ class WordEncoder:
             start, limit = 0, BLOCK_BYTES
             while len(block) == 1 and len(block.data) - start > limit:
                 cuts = self._cuts(Block(block.first_row, block.data[start : start + limit + 1], np.array([0, limit + 1])))
-                cuts = cuts[cuts < limit]  # the last byte is only there to be looked at
-                if len(cuts) < 2:
+                stop = int(cuts[cuts < limit][-1])  # the last byte is only there to be looked at
+                stop = stop or self._cut_at_sign(block.data[start : start + limit])
+                if not stop:
                     limit *= 2
                     continue
-                part = block.data[start : start + cuts[-1]]
+                part = block.data[start : start + stop]
                 yield self._encode(Block(block.first_row, part, np.array([0, len(part)])))
-                start, limit = start + cuts[-1], BLOCK_BYTES
+                start, limit = start + stop, BLOCK_BYTES
             rest = block.offsets if len(block) > 1 else np.array([0, len(block.data) - start])
             yield self._encode(Block(block.first_row, block.data[start:], rest))
 
@@ -78,6 +84,12 @@ class WordEncoder:
         new[block.offsets] = True
         return np.flatnonzero(new[:-1])
 
+    def _cut_at_sign(self, data: np.ndarray) -> int:
+        """Last place where encoding starts anew in a script without spaces, or 0."""
+        text = data.tobytes().decode(errors="ignore")
+        end = max((x.end() for x in _BEFORE_SIGN.finditer(text)), default=0) if self._kinds is not None else 0
+        return len(text[:end].encode())
+
     def _encode(self, block: Block) -> tuple[int, np.ndarray, np.ndarray]:
         starts = self._cuts(block)
         ends = np.append(starts[1:], len(block.data))
@@ -125,7 +137,7 @@ def byte_kinds(definition: dict) -> np.ndarray | None:
     if (
         definition.get("normalizer") is not None or split.get("type") != "ByteLevel"
         or not split.get("use_regex", True) or split.get("add_prefix_space")
-        or any(x["lstrip"] or x["rstrip"] or x["single_word"] or set(x["content"]) & set(string.whitespace) for x in special)
+        or any(x["lstrip"] or x["rstrip"] or x["single_word"] or re.search(r"\s|[^\x00-\x7f]", x["content"]) for x in special)
     ):
         return None
     kinds = np.full(256, _OTHER, np.uint8)
