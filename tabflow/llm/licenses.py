@@ -11,6 +11,9 @@ it. Everything is plain DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,67 +25,81 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Sentences of licence notices, which also count with a few words changed.
-NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "licensed under the gnu general public license version 2": "gpl-2.0",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by-4.0",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit-text",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd-text",
-}
 
-#: Word pairs without which a notice is a different one.
-DECIDING = {
-    "apache-2.0": "version 2",
-    "gpl-3.0": "version 3",
-    "gpl-2.0": "version 2",
-    "cc-by-4.0": "4 0",
-    "cc-by-nc": "by nc",
-    "cc-by-sa": "by sa",
-}
+@dataclass(frozen=True)
+class Notice:
+    """A licence notice, which also counts with a few words changed.
 
-#: Words and word pairs that make a notice a different one, by the place in the notice near
-#: which they stand. A single word here must not be the first of a pair in a template.
-CHANGING = {
-    "gpl-3.0": {4: ["lesser", "affero", "library"]},
-    "gpl-2.0": {4: ["lesser", "affero", "library"]},
-    "cc-by-4.0": {
-        place: ["noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "sharealike", "alike",
-                "attribution nc", "attribution nd", "attribution sa", "by nc", "by nd", "by sa"]
-        for place in (3, 6)
-    },
-    "cc-by-nc": {4: ["nc sa", "nc nd"]},
-    "cc-by-sa": {4: ["sa nc", "sa nd"]},
-    "mit-text": {2: ["not"], 11: ["organization"], 15: ["font", "unicode"]},
-    "bsd-text": {13: ["not", "never", "prohibited", "forbidden"]},
-}
+    ``text`` is in lower case, without signs. Of ``deciding``, a part of the text, no word may
+    differ. ``changing`` lists words and word pairs that make the notice a different one, by
+    the place in the notice near which they stand. A single word there must not be the
+    first of a pair in any notice.
+    """
+
+    label: str
+    text: str
+    deciding: str = ""
+    changing: tuple[tuple[int, tuple[str, ...]], ...] = ()
+
+
+_DENIED = (0, ("not", "never"))
+_OTHER_GPL = ("lesser", "affero", "library")
+_RESTRICTED = (
+    "noncommercial", "commercial", "noderivatives", "noderivs", "derivatives", "sharealike", "alike",
+    "attribution nc", "attribution nd", "attribution sa", "by nc", "by nd", "by sa",
+)
+_GPL_TERMS = (
+    "under the terms of the gnu general public license as published by the free software foundation "
+    "either version {} of the license"
+)
+_CC = "licensed under a creative commons attribution {} international license"
+
+NOTICES = (
+    Notice("apache-2.0", "licensed under the apache license version 2 0", "version 2",
+           (_DENIED, (6, tuple(f"2 {minor}" for minor in range(1, 10))))),
+    *(
+        notice
+        for version in "32"
+        for notice in (
+            Notice(f"gpl-{version}.0", f"licensed under the gnu general public license version {version}",
+                   f"version {version}", (_DENIED, (4, _OTHER_GPL))),
+            Notice(f"gpl-{version}.0", _GPL_TERMS.format(version), f"version {version}", ((6, _OTHER_GPL),)),
+        )
+    ),
+    Notice("cc-by-4.0", _CC.format("4 0"), "4 0", (_DENIED, (3, _RESTRICTED), (6, _RESTRICTED))),
+    Notice("cc-by-nc", "cc by nc", "cc by nc", ((2, ("nc sa", "nc nd")),)),
+    Notice("cc-by-nc-sa", "cc by nc sa", "cc by nc sa"),
+    Notice("cc-by-nc-nd", "cc by nc nd", "cc by nc nd"),
+    Notice("cc-by-nd", "cc by nd", "cc by nd"),
+    Notice("cc-by-sa", "cc by sa", "cc by sa"),
+    Notice("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software",
+           changing=((2, ("not",)), (11, ("organization",)), (15, ("font", "unicode")))),
+    Notice("bsd-text", "redistribution and use in source and binary forms with or without modification are permitted",
+           changing=((13, ("not", "never", "prohibited", "forbidden")),)),
+)
 
 #: Share of a notice's word pairs that must be there, and how far apart diagonals may lie.
 COVERAGE = 0.8
 DIAGONAL_GAP = 2
 
-_SINGLE = sorted({x for places in CHANGING.values() for words in places.values() for x in words if " " not in x})
-
 #: The vote against a notice, above those of its word pairs.
 _AGAINST = 1 << 40
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def templates(spark: SparkSession) -> DataFrame:
+def templates(spark: SparkSession, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """A row per word pair of each template and per change to it, and one row that every text matches once."""
     rows = []
-    for texts, exact in ((PHRASES, True), (NOTICES, False)):
-        for text, label in texts.items():
-            words = text.split()
-            pairs = list(zip(words, words[1:]))
-            needed = 0 if exact or label not in DECIDING else 1 << pairs.index(tuple(DECIDING[label].split()))
-            rows += [(*pair, label, at, 1 << at, len(pairs), needed, exact) for at, pair in enumerate(pairs)]
-            for at, changes in ({} if exact else CHANGING.get(label, {})).items():
-                rows += [(*[*x.split(), None][:2], label, at, _AGAINST, len(pairs), needed, exact) for x in changes]
+    for text, label in PHRASES.items():
+        pairs = _pairs(text)
+        rows += [(*pair, label, at, 1 << at, len(pairs), 0, True) for at, pair in enumerate(pairs)]
+    for notice in notices:
+        pairs = _pairs(notice.text)
+        needed = sum(1 << pairs.index(pair) for pair in _pairs(notice.deciding))
+        rows += [(*pair, notice.label, at, 1 << at, len(pairs), needed, False) for at, pair in enumerate(pairs)]
+        for at, changes in notice.changing:
+            rows += [(*[*x.split(), None][:2], notice.label, at, _AGAINST, len(pairs), needed, False) for x in changes]
     columns = "label string, at int, vote long, pairs int, needed long, exact boolean"
     pairs = spark.createDataFrame(rows, f"a string, b string, {columns}")
     end = spark.createDataFrame([(None, 0, 1, None, None, None)], columns)
@@ -91,26 +108,34 @@ def templates(spark: SparkSession) -> DataFrame:
     )
 
 
-def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _pairs(text: str) -> list[tuple[str, str]]:
+    words = text.split()
+    return list(zip(words, words[1:]))
+
+
+def scan_licenses(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", notices: Sequence[Notice] = NOTICES
+) -> DataFrame:
     """Licence labels of every text.
 
     Returns the id, ``n_words``, ``n_base`` (places of ``PHRASES``), ``first_word``
     and ``last_word`` (their smallest and largest start, or null), ``base_labels``
-    (labels of these places), ``labels`` (those of ``NOTICES``, too) and ``score``,
+    (labels of these places), ``labels`` (those of the notices, too) and ``score``,
     the largest covered share of any template found. Words are runs of letters,
     digits and non-ASCII characters; a null text has none, no labels and score 0.
     Rows that share an id are read as parts of one document.
 
     Only pairs that stand in a template and words that change one leave the scan, so
-    most words cost no shuffle. The templates are constants of this module.
+    most words cost no shuffle. Other notices can be given as ``notices``, of up to 40 words each.
     """
     separated = F.split(F.lower(F.coalesce(text_column, F.lit(""))), _SEPARATORS)
     words = docs.select(F.col(id_column).alias("id"), F.array_remove(separated, "").alias("words"))
-    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.when(~word.isin(_SINGLE), F.get("words", i + 1))))
+    single = sorted({x for notice in notices for _, changes in notice.changing for x in changes if " " not in x})
+    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.when(~word.isin(single), F.get("words", i + 1))))
     votes = (
         # The closing mark keeps texts without a vote, and its place is their number of words.
         words.select("id", F.posexplode(F.concat(pairs, F.array(_end()))).alias("place", "pair"))
-        .join(F.broadcast(templates(docs.sparkSession)), "pair")
+        .join(F.broadcast(templates(docs.sparkSession, notices)), "pair")
         .select("id", "label", "pairs", "needed", "exact", (F.col("place") - F.col("at")).cast("long").alias("diagonal"), "vote")
         .repartition("id")
     )

@@ -2,7 +2,7 @@
 
 import re
 
-from tabflow.llm.licenses import PHRASES, scan_licenses
+from tabflow.llm.licenses import NOTICES, PHRASES, Notice, scan_licenses
 
 TEXTS = [
     None, "", "nothing here", "Apache-License", "CC BY CC by cc by", "cc", "MIT licensee mit",
@@ -52,7 +52,14 @@ def test_notices_of_other_licences_get_no_label(spark):
         f"{cc}-NonCommercial 4.0 International License. The text is {cc} 4.0 International License": "cc-by-4.0",
         "licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
         "licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
-        "licensed under CC BY-NC-SA 4.0": "cc-by",
+        "licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "licensed under CC BY-NC 3.0": "cc-by,cc-by-nc",
+        "Licensed under the Apache License, Version 2.1": "apache",
+        "This file is not licensed under the Apache License, Version 2.0": "apache",
+        "redistribute it under the terms of the GNU General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License, or (at your option) any later version": "gpl,gpl-3.0",
+        "redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software "
+        "Foundation, either version 3 of the License": "",
         mit + "obtaining a copy of this software": "mit-text",
         mit + "or organization obtaining a copy of the software": "",
         mit + "obtaining a copy of the Font Software": "",
@@ -63,3 +70,12 @@ def test_notices_of_other_licences_get_no_label(spark):
     docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
     got = {r.doc_id: r.labels for r in scan_licenses(docs).collect()}
     assert {text: got[i] for i, text in enumerate(notices)} == notices
+
+
+def test_a_notice_can_be_added(spark):
+    made_up = Notice("zebra-1.0", "you may use this file under the zebra terms version 1 0", "version 1 0")
+    texts = ["You may use this file under the Zebra Terms, version 1.0!", "You may use this file under the Zebra Terms, version 1.2!",
+             "You may use this whole file under the Zebra Terms, version 1.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in scan_licenses(docs, notices=[*NOTICES, made_up]).collect()}
+    assert got == {0: "zebra-1.0", 1: "", 2: "zebra-1.0"}
