@@ -7,7 +7,8 @@ just changed.
 
 from __future__ import annotations
 
-import uuid
+import re
+import time
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +25,54 @@ def database_exists(spark: SparkSession, name: str) -> bool:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    """Whether the table is there, perhaps only after its recovery from a stopped replacement."""
+    return spark.catalog.tableExists(name) or recover_table(spark, name)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A fresh read of a catalog table; it sees every append made before it."""
+    """A fresh read of a catalog table; it sees every append made before it.
+
+    A table that a stopped replacement left without its name is given it back first.
+    """
+    recover_table(spark, name)
     return spark.read.table(name)
 
 
+def _rename(spark: SparkSession, name: str, new_name: str) -> None:
+    spark.sql(f"ALTER TABLE {name} RENAME TO {new_name}")
+
+
+def recover_table(spark: SparkSession, name: str) -> bool:
+    """Undo a replacement of ``name`` that stopped between its two renames; True if there was one.
+
+    The name under which the old table was set aside tells of the intended swap. Its rows are
+    the last complete ones, so it takes its own name again. Nothing is dropped.
+    """
+    if spark.catalog.tableExists(name):
+        return False
+    database, _, short = name.rpartition(".")
+    if database and not spark.catalog.databaseExists(database):
+        return False
+    set_aside = re.compile(re.escape(short.lower()) + r"_old_[0-9a-f]{16}")
+    found = [t.name for t in spark.catalog.listTables(database or None) if set_aside.fullmatch(t.name.lower())]
+    if not found:
+        return False
+    latest = max(found)  # names end in the time of the replacement
+    _rename(spark, f"{database}.{latest}" if database else latest, name)
+    return True
+
+
 def overwrite_table(df: DataFrame, name: str) -> None:
     """Create or replace a managed table with ``df``'s rows and schema.
 
     The rows are written under a new name first, which then takes the old table's place.
     A write that fails raises its error and leaves the old table as it was; ``df`` may
-    read that table. The old table is dropped last, so one of the two always exists.
+    read that table. The old table is dropped last, so one of the two always exists. If the
+    session stops while neither has the name, ``recover_table`` gives it back to the old one.
     """
     spark = df.sparkSession
-    run = uuid.uuid4().hex[:10]
+    recover_table(spark, name)
+    run = f"{time.time_ns():016x}"
     written, replaced = f"{name}_new_{run}", f"{name}_old_{run}"
     try:
         df.write.saveAsTable(written)
@@ -48,8 +80,8 @@ def overwrite_table(df: DataFrame, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {written}")
         raise
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} RENAME TO {replaced}")
-    spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
+        _rename(spark, name, replaced)
+    _rename(spark, written, name)
     spark.sql(f"DROP TABLE IF EXISTS {replaced}")
 
 
@@ -91,5 +123,5 @@ def append_table(df: DataFrame, name: str, by: str = "name") -> int:
 def create_empty_like(df: DataFrame, name: str) -> None:
     """Create ``name`` with ``df``'s schema and no rows, when it is absent."""
     spark = df.sparkSession
-    if not spark.catalog.tableExists(name):
+    if not table_exists(spark, name):
         df.limit(0).write.saveAsTable(name)

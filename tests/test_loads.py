@@ -9,6 +9,7 @@ from tabflow.operators import compare
 from tabflow.operators.compare import LISTING_DATA_COLUMNS, new_rows
 from tabflow.plans import loads
 from tabflow.session import fresh_database
+from tabflow.sources import catalog
 from tabflow.sources.catalog import overwrite_table, read_table
 from tests.conftest import dataset
 
@@ -143,3 +144,26 @@ def test_a_load_into_buckets_shuffles_the_source_only(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+@pytest.mark.parametrize("renames", [0, 1])
+def test_a_replacement_that_stops_leaves_the_old_table(spark, monkeypatch, renames):
+    name = f"{fresh_database(spark, 'swap')}.listings"
+    overwrite_table(spark.range(3), name)
+    done, rename = [], catalog._rename
+
+    def stop_after(session, old, new):
+        if len(done) == renames:
+            raise KeyboardInterrupt
+        done.append(old)
+        rename(session, old, new)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(catalog, "_rename", stop_after)
+        with pytest.raises(KeyboardInterrupt):
+            overwrite_table(spark.range(10), name)
+    assert spark.catalog.tableExists(name) == (renames == 0)
+    assert read_table(spark, name).count() == 3
+    overwrite_table(read_table(spark, name).where("id > 0"), name)
+    assert read_table(spark, name).count() == 2
+    assert not catalog.recover_table(spark, name)
