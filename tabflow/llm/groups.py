@@ -14,13 +14,16 @@ from tabflow.session import materialize
 PAIR = ("group", "first", "second")
 
 
-def block_pairs(members: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
+def block_pairs(
+    members: DataFrame, sizes: DataFrame, block_rows: int, carried: DataFrame | None = None
+) -> DataFrame:
     """Deal the rows of each group out to pairs of blocks, so that any two rows meet once.
 
     ``members`` has ``group`` and ``id``, ``sizes`` has ``group`` and ``rows``. Groups
     are split by a hash of the id into blocks of about ``block_rows``. A row goes to
     each pair (``first``, ``second``) that its ``block`` is in. Rows of one pair come
-    out side by side, in the order of ``id``, in one partition.
+    out side by side, in the order of ``id``, in one partition. ``carried`` has further
+    columns for each id, which join the rows of groups in ``sizes`` only.
     """
     count = F.ceil(F.col("rows") / F.lit(block_rows)).cast("int")
     dealt = (
@@ -31,6 +34,8 @@ def block_pairs(members: DataFrame, sizes: DataFrame, block_rows: int) -> DataFr
         .withColumn("second", F.greatest("block", "other"))
         .drop("blocks", "other")
     )
+    if carried is not None:
+        dealt = dealt.join(carried, "id")
     return dealt.repartition(*PAIR).sortWithinPartitions(*PAIR, "id")
 
 

@@ -3,9 +3,11 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tabflow.llm import neardups
+from tabflow.llm import neardups, textarrays
 from tabflow.llm.groups import connected_components
 from tabflow.llm.neardups import least_matches, near_duplicates
 
@@ -66,3 +68,28 @@ def test_components_of_chains_and_stars(spark):
 def test_pairs_at_the_threshold_are_hardly_dropped():
     assert least_matches(32, 85) < 20 < least_matches(32, 85, miss=0.05)
     assert least_matches(192, 85) < 0.85 * 192
+
+
+def test_documents_of_one_template_are_not_grouped(spark):
+    rng = random.Random(4)
+    template = " ".join(f"t{i}" for i in range(60))
+    rows = [(i, template + " " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(60))) for i in range(600)]
+    rows.append((600, rows[0][1] + " end"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signatures = neardups._signatures(docs, 3, neardups.band_hashes(85), "doc_id", "text")
+    groups = neardups.likely_groups(signatures, 85).collect()
+    assert sorted((r.id, r.group) for r in groups) == [(0, 0), (600, 0)]
+
+
+def test_long_texts_give_the_same_sets_in_pieces(monkeypatch):
+    rng = random.Random(5)
+    texts = pa.array(["x" * 90, None, "a bb " * 40, " " * 70, "one " + "y" * 80, "",
+                      *[" ".join("w" * rng.randrange(1, 30) + str(rng.randrange(9)) for _ in range(rng.randrange(60)))
+                        for _ in range(200)]])
+    for n in (3, 5):
+        whole = list(neardups._shingle_sets(texts, n))
+        with monkeypatch.context() as patch:
+            patch.setattr(textarrays, "BLOCK_BYTES", 37)
+            pieces = list(neardups._shingle_sets(texts, n))
+        assert len(whole) == len(pieces) == len(texts)
+        assert all(np.array_equal(a, b) for a, b in zip(whole, pieces))
