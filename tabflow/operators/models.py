@@ -170,6 +170,15 @@ def forest(spec: ModelSpec, max_bins: int = 32, seed: int = 42, **params):
     return est.setParams(**params) if params else est
 
 
+def fit_forest(estimator, encoded: DataFrame):
+    """Fit a forest and leave out its training summary.
+
+    A classifier's summary holds the session, which can't be sent to tasks once the session
+    has counted rows while writing them. A copy of the model has no summary.
+    """
+    return estimator.fit(encoded).copy()
+
+
 def evaluator(spec: ModelSpec):
     if spec.task == "classification":
         return MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
@@ -198,7 +207,7 @@ def cross_validate(encoded_train: DataFrame, spec: ModelSpec, estimator, depths:
         grown, scores = [], []
         for i, step in enumerate(steps):
             part = estimator.copy().setParams(maxDepth=depth, numTrees=step, seed=estimator.getSeed() + i)
-            grown.append(part.fit(training))
+            grown.append(fit_forest(part, training))
             scores.append(judge.evaluate(predict_together(grown, held_out, spec)))
         return scores
 
@@ -210,7 +219,7 @@ def cross_validate(encoded_train: DataFrame, spec: ModelSpec, estimator, depths:
     means = [sum(found[depth, fold][sizes.index(size)] for fold in range(folds)) / folds for size, depth in grid]
     best = first_best(means, larger_is_better=spec.task == "classification")
     size, depth = grid[best]
-    model = estimator.copy().setParams(maxDepth=depth, numTrees=size).fit(encoded_train)
+    model = fit_forest(estimator.copy().setParams(maxDepth=depth, numTrees=size), encoded_train)
     return model, [(depth, size, means[i], i == best) for i, (size, depth) in enumerate(grid)]
 
 
@@ -259,7 +268,7 @@ def fit_model(train: DataFrame, spec: ModelSpec, encoders: Encoders | None = Non
     """Fit encoders and one forest on ``train``; returns (model, encoders)."""
     encoders = encoders or fit_encoders(train, spec)
     est = forest(spec, encoders.max_bins, seed, **params)
-    fitted = est.fit(in_fixed_partitions(encoders.encode_train(train), spec))
+    fitted = fit_forest(est, in_fixed_partitions(encoders.encode_train(train), spec))
     return assemble_model(encoders, fitted), encoders
 
 
