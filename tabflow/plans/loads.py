@@ -210,39 +210,50 @@ class BatchReport:
     table_rows: int
 
 
+def in_batches(source: DataFrame, batches: int = 10, key: str = "id", name: str = "load") -> DataFrame:
+    """``source`` with ``name``: the number of the batch, from 1, that each row belongs to.
+
+    Batch b holds positions floor((b-1)N/batches)+1 .. floor(bN/batches) in ``key`` order.
+    """
+    n = source.count()
+    cuts = keys_at_positions(source, key, [b * n // batches for b in range(1, batches)])
+    number = F.lit(batches)
+    for b in range(batches - 1, 0, -1):
+        pos = b * n // batches
+        if pos in cuts:
+            number = F.when(F.col(f"`{key}`") <= F.lit(cuts[pos]), F.lit(b)).otherwise(number)
+    return source.withColumn(name, number.cast("int"))
+
+
+def rows_of_first_batch(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Rows in the first batch that holds their values of ``keys``; null equals null."""
+    keyed = materialize(rows.withColumn(ROW_KEY, row_digest(rows, keys)), "fresh-rows")
+    first = keyed.groupBy(ROW_KEY).agg(F.min(name).alias("_first"))
+    return keyed.join(first, ROW_KEY).where(F.col(name) == F.col("_first")).select(*[F.col(f"`{c}`") for c in rows.columns])
+
+
 def replay_batches(source: DataFrame, table: str, batches: int = 10, key: str = "id",
-                   keys: Sequence[str] = LISTING_DATA_COLUMNS) -> list[BatchReport]:
+                   keys: Sequence[str] = LISTING_DATA_COLUMNS, load_column: str | None = None) -> list[BatchReport]:
     """Load ``source`` as ``batches`` successive incremental loads in ``key`` order.
 
-    Batch b holds positions floor((b-1)N/batches)+1 .. floor(bN/batches). A row
+    ``in_batches`` deals out the rows. A row
     of batch b is appended when no row of the table equals it on ``keys`` as
     the table stands after batches 1..b-1; equal rows of one batch are all
     appended. That is decided for all batches in one pass: a row is appended
     exactly when the table started without its tuple and b is the first batch
-    holding the tuple. Each batch is then appended as one unit, in order.
+    holding the tuple. Each batch is then appended as one unit, in order. The number of
+    the batch goes to ``load_column``, if the table has one.
     """
     spark = source.sparkSession
-    n = source.count()
-    cuts = keys_at_positions(source, key, [b * n // batches for b in range(1, batches)])
-    batch_no = F.lit(batches)
-    for b in range(batches - 1, 0, -1):
-        pos = b * n // batches
-        if pos in cuts:
-            batch_no = F.when(F.col(f"`{key}`") <= F.lit(cuts[pos]), F.lit(b)).otherwise(batch_no)
-    tagged = source.withColumn("_batch", batch_no.cast("int"))
+    tagged = in_batches(source, batches, key, "_batch")
     fresh = new_rows(tagged, read_table(spark, table), keys, null_safe=True)
-    first = fresh.groupBy(*[F.col(f"`{k}`").alias(f"_f{i}") for i, k in enumerate(keys)]).agg(
-        F.min("_batch").alias("_first"))
-    cond = None
-    for i, k in enumerate(keys):
-        c = fresh[f"`{k}`"].eqNullSafe(first[f"_f{i}"])
-        cond = c if cond is None else cond & c
-    appended = materialize(
-        fresh.join(first, cond).where(F.col("_batch") == F.col("_first")).select(*tagged.columns), "replay")
+    appended = materialize(rows_of_first_batch(fresh, keys, "_batch"), "replay")
     total = read_table(spark, table).count()
     out = []
     for b in range(1, batches + 1):
-        written = append_table(appended.where(F.col("_batch") == b).drop("_batch"), table, by="name")
+        rows = appended.where(F.col("_batch") == b)
+        rows = rows.withColumnRenamed("_batch", load_column) if load_column else rows.drop("_batch")
+        written = append_table(rows, table, by="name")
         total += written
         out.append(BatchReport(b, written, total))
     return out

@@ -88,7 +88,8 @@ class Fitted:
     rows: DataFrame
 
 
-def _fit_default(df: DataFrame, spec: ModelSpec) -> Fitted:
+def default_fit(df: DataFrame, spec: ModelSpec) -> Fitted:
+    """A forest with Spark's default settings, fitted on the training side of the usable rows."""
     rows, encoders = _encoded(df, spec)
     train = rows.where(F.col("split") == "train")
     model, _ = models.fit_model(train, spec, encoders, seed=42, **DEFAULT_FOREST)
@@ -97,7 +98,7 @@ def _fit_default(df: DataFrame, spec: ModelSpec) -> Fitted:
 
 def fit_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Default forest of education; held-out rows with a known label, scored."""
-    fit = _fit_default(bank(spark, root), EDUCATION_SPEC)
+    fit = default_fit(bank(spark, root), EDUCATION_SPEC)
     test = fit.rows.where(F.col("split") == "test").where(F.col("education").isin(fit.encoders.classes))
     scored = models.predict(fit.model, test)
     return scored.select("id", "education", "prediction", "probability")
@@ -105,7 +106,7 @@ def fit_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_with_model(spark: SparkSession, root: str) -> DataFrame:
     """Every held-out bank row scored by the default forest, without its label."""
-    fit = _fit_default(bank(spark, root), EDUCATION_SPEC)
+    fit = default_fit(bank(spark, root), EDUCATION_SPEC)
     test = fit.rows.where(F.col("split") == "test").drop("education")
     scored = models.predict(fit.model, test)
     return scored.select("id", "probability", "prediction_code", "prediction")
@@ -113,7 +114,7 @@ def predict_with_model(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_forest_regressor(spark: SparkSession, root: str) -> DataFrame:
     """Default regression forest of Price; held-out rows with their prediction."""
-    fit = _fit_default(staged(spark, root), PRICE_SPEC)
+    fit = default_fit(staged(spark, root), PRICE_SPEC)
     test = fit.rows.where(F.col("split") == "test")
     return models.predict(fit.model, test).select("id", "Price", "prediction")
 
@@ -202,7 +203,7 @@ def train_price_model(spark: SparkSession, root: str) -> DataFrame:
 
 def save_and_reload_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Predictions of a fitted price model and of its copy reloaded in a new session."""
-    fit = _fit_default(staged(spark, root), PRICE_SPEC)
+    fit = default_fit(staged(spark, root), PRICE_SPEC)
     path = path or scratch_path(spark, "price-model")
     models.save_model(fit.model, path)
     loaded = PipelineModel.read().session(models.new_session(spark)).load(path)

@@ -55,7 +55,7 @@ def test_refit_is_reproducible(spark, root):
 
 
 def test_prospect_scoring_laws(spark, root):
-    model = training._fit_default(spark.read.parquet(f"{root}/bank_marketing.parquet"), models.EDUCATION_SPEC).model
+    model = training.default_fit(spark.read.parquet(f"{root}/bank_marketing.parquet"), models.EDUCATION_SPEC).model
     # made-up prospects: two with equal features, one missing a number, one with an unseen job
     cols = "prospect_id long, name string, age string, job string, marital string, housing string, loan string, " \
            "contact string, balance string, day string, month string, duration string, campaign string, " \
@@ -77,7 +77,7 @@ def test_missing_column_is_named(spark, root):
 
 
 def test_save_refuses_existing_folder_unless_overwrite(spark, root, tmp_path):
-    fit = training._fit_default(spark.read.parquet(f"{root}/staged_listings.parquet"), models.PRICE_SPEC)
+    fit = training.default_fit(spark.read.parquet(f"{root}/staged_listings.parquet"), models.PRICE_SPEC)
     path = str(tmp_path / "m")
     models.save_model(fit.model, path)
     with pytest.raises(Exception):
@@ -89,7 +89,7 @@ def test_csv_file_scores_like_the_table(spark, root, tmp_path):
     from tabflow.sources.csv_files import write_csv
 
     bank = spark.read.parquet(f"{root}/bank_marketing.parquet")
-    model = training._fit_default(bank, models.EDUCATION_SPEC).model
+    model = training.default_fit(bank, models.EDUCATION_SPEC).model
     path = str(tmp_path / "model")
     models.save_model(model, path)
     prospects = spark.read.parquet(f"{dataset('sf0.001')}/bank_prospects.parquet")
