@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
@@ -141,9 +142,10 @@ def tune_and_save(df: DataFrame, spec: ModelSpec, path: str, overwrite: bool = F
     """
     rows, encoders = _encoded(df, spec)
     train = rows.where(F.col("split") == "train")
-    encoded = models.persist_for_tuning(models.with_folds(encoders.encode_train(train), spec, folds), spec)
+    encoders, encoded = models.training_set(train, spec, encoders, folds)
+    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        estimator = models.forest(spec, encoders.max_bins, seed=42)
+        estimator = models.forest(spec, encoders.max_bins, seed=42, **models.weighted(spec))
         best, scores = models.cross_validate(encoded, spec, estimator, depths, tree_counts, folds, "fold",
                                              parallelism)
     finally:
@@ -208,8 +210,7 @@ def save_and_reload_model(spark: SparkSession, root: str, path: str | None = Non
     models.save_model(fit.model, path)
     loaded = PipelineModel.read().session(models.new_session(spark)).load(path)
     test = fit.rows.where(F.col("split") == "test").drop("Price", "split")
-    first = fit.model.transform(test).withColumnRenamed("prediction", "prediction_saved")
-    first = first.drop("features", "Neighborhood_code")
+    first = fit.model.transform(test).select(*test.columns, F.col("prediction").alias("prediction_saved"))
     both = loaded.transform(first).withColumnRenamed("prediction", "prediction_loaded")
     return both.select("id", "prediction_saved", "prediction_loaded")
 

@@ -151,3 +151,24 @@ def test_drift_report_shows_shifted_prices(spark, root):
     assert drift["new"].rmse_ratio > 2 and drift["new"].r2 < drift["held_out"].r2
     empty = {r.row_set: r for r in training.compare_scores(model, staged, staged.limit(0)).collect()}
     assert tuple(empty["new"]) == ("new", 0, None, None, None)
+
+
+def test_price_forests_learn_from_merged_rows(spark):
+    # Made-up listings: 100,000 rows, but few combinations of features
+    rows = spark.range(100_000).select(
+        "id", (F.col("id") % 40 * 50).alias("SquareFeet"), (F.col("id") % 3).alias("Bedrooms"),
+        F.lit(1).alias("Bathrooms"), F.lit(1990).alias("YearBuilt"), F.lit("Urban").alias("Neighborhood"),
+        (F.col("id") % 40 * 1000.0 + F.col("id") % 7).alias("Price"))
+    encoders, merged = models.training_set(rows, models.PRICE_SPEC, models.fit_encoders(rows, models.PRICE_SPEC))
+    assert merged.count() <= 5 * 32 * 3 and merged.agg(F.sum("weight")).first()[0] == 100_000
+    model, _ = models.fit_model(rows, models.PRICE_SPEC, numTrees=5, maxDepth=8, featureSubsetStrategy="all")
+    found = metrics.regression_metrics(models.predict(model, rows), "prediction", "Price").first()
+    assert found.r2 > 0.95
+    by_merged_rows = models.score(model.stages[-1].transform(merged), models.PRICE_SPEC)
+    assert by_merged_rows == pytest.approx(found.rmse)
+
+
+def test_ranges_keep_few_values_apart():
+    assert models.range_borders([3.0, 1.0, 2.0, 2.0]) == [2.0, 3.0]
+    assert models.range_borders([5.0]) == [5.0] and models.range_borders([]) == [0.0]
+    assert len(models.range_borders(list(range(1000)))) == models.RANGES - 1
