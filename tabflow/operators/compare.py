@@ -89,6 +89,18 @@ def new_rows(
     return left.join(right, cond, "left_anti").select(*[F.col(f"`{c}`") for c in source.columns])
 
 
+def new_rows_by_digest(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``new_rows`` (null-safe), for a target that is much larger than the source.
+
+    Only a digest of each target row takes part. Spark broadcasts the digests of a small
+    source; for a larger one, the target's digests are shuffled once.
+    """
+    marked = source.withColumn("_digest", row_digest(source, keys))
+    known = target.select(row_digest(target, keys).alias("_digest")).join(
+        marked.select("_digest").distinct(), "_digest", "left_semi").distinct()
+    return marked.join(known, "_digest", "left_anti").select(*[F.col(f"`{c}`") for c in source.columns])
+
+
 def restrict_to_source_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose ``keys`` occur in ``source``.
 

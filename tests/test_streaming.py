@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tabflow.operators.compare import new_rows_by_digest
 from tabflow.sources.csv_lines import LISTING_HEADER
 from tabflow.streaming import jobs
 
@@ -68,6 +69,22 @@ def test_new_rows_stream_appends_each_batch_once(spark, tmp_path):
     assert [n for _, n in reports] == [2, 1]
 
 
+def test_table_rows_are_shuffled_once_as_digests(spark):
+    schema = "id long, a string, b double"
+    table = spark.createDataFrame([(1, None, 0.0), (2, "x", float("nan")), (2, "x", float("nan"))], schema)
+    batch = spark.createDataFrame([(5, None, -0.0), (6, "x", float("nan")), (7, "X", None), (8, "X", None)], schema)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = new_rows_by_digest(batch, table, ["a", "b"])
+        assert sorted(r.id for r in fresh.collect()) == [7, 8]
+        plan = fresh._jdf.queryExecution().sparkPlan().toString()
+        executed = fresh._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+        assert "SortMergeJoin" in plan and executed.count("Exchange hashpartitioning(_digest") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_dedupe_stream_drops_repeats_and_late_rows(spark, tmp_path):
     src, out, cp = (str(tmp_path / x) for x in ("src", "out", "cp"))
     schema = "k long, t timestamp"
