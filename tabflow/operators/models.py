@@ -358,6 +358,25 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return out
 
 
+def predict_by_ranges(model: PipelineModel, df: DataFrame, spec: ModelSpec) -> DataFrame:
+    """``df`` with ``prediction``, found once for all rows that share every range and category.
+
+    A model that starts by cutting numbers into ranges can't tell such rows apart, and looking
+    up a stored prediction takes less time than going through all trees. Reads ``df`` twice. Other
+    models predict row by row.
+    """
+    ranges, *others = model.stages
+    if not isinstance(ranges, Bucketizer):
+        return predict(model, df)
+    shared = [*ranges.getOutputCols(), *spec.categorical]
+    rows = ranges.transform(df)
+    told_apart = rows.select(*shared).distinct()
+    known = materialize(PipelineModel(others).transform(told_apart).select(
+        *[F.col(f"`{c}`").alias(f"_known{i}") for i, c in enumerate(shared)], "prediction"), "predictions")
+    same = [F.col(f"`{c}`").eqNullSafe(F.col(f"_known{i}")) for i, c in enumerate(shared)]
+    return rows.join(known, same, "left").select(*[F.col(f"`{c}`") for c in df.columns], "prediction")
+
+
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Save the whole pipeline; an existing path fails unless ``overwrite``."""
     writer = model.write()

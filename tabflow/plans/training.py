@@ -260,7 +260,7 @@ def keep_better(candidate: PipelineModel, folder: str, held_out: DataFrame, spec
     if versions.current_version(spark, folder) is not None:
         scores["saved"] = versions.load_current(spark, folder)
     scores["retrained"] = candidate
-    scores = {name: metrics.regression_metrics(models.predict(model, held_out), "prediction", spec.target).first()
+    scores = {name: metrics.regression_metrics(models.predict_by_ranges(model, held_out, spec), "prediction", spec.target).first()
               for name, model in scores.items()}
     error = {name: float("inf") if m.rmse is None or m.rmse != m.rmse else m.rmse for name, m in scores.items()}
     kept = "retrained" if "saved" not in scores or error["retrained"] < error["saved"] else "saved"

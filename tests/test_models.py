@@ -172,3 +172,17 @@ def test_ranges_keep_few_values_apart():
     assert models.range_borders([3.0, 1.0, 2.0, 2.0]) == [2.0, 3.0]
     assert models.range_borders([5.0]) == [5.0] and models.range_borders([]) == [0.0]
     assert len(models.range_borders(list(range(1000)))) == models.RANGES - 1
+
+
+def test_rows_in_the_same_ranges_are_predicted_once(spark, root, monkeypatch):
+    staged = models.usable_rows(spark.read.parquet(f"{root}/staged_listings.parquet"), models.PRICE_SPEC)
+    model, _ = models.fit_model(staged, models.PRICE_SPEC)
+    expected = models.predict(model, staged).select("id", "Price", "prediction")
+    stored = []
+    monkeypatch.setattr(models, "materialize", lambda df, label, keep=models.materialize: (
+        stored.append(keep(df, label)), stored[-1])[1])
+    copies = staged.unionByName(staged)
+    found = models.predict_by_ranges(model, copies, models.PRICE_SPEC)
+    assert found.columns == [*staged.columns, "prediction"]
+    assert found.select("id", "Price", "prediction").exceptAll(expected.unionByName(expected)).isEmpty()
+    assert found.count() == copies.count() and stored[0].count() < staged.count()
