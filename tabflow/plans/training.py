@@ -29,7 +29,7 @@ from tabflow.operators.compare import new_rows_by_key
 from tabflow.plans.listings import staged
 from tabflow.plans.tables import CSV_LINES, WAREHOUSE, table
 from tabflow.reporting import report
-from tabflow.session import checkpoint_root, scratch_path
+from tabflow.session import checkpoint_root, materialize, scratch_path
 from tabflow.sources.csv_lines import read_listing_lines
 
 # Tree depth and count of a forest fitted without tuning (Spark's defaults)
@@ -306,8 +306,7 @@ def score_complete_rows(model: PipelineModel, rows: DataFrame, spec: ModelSpec)
     """Rows with ``scored``, ``missing_fields`` and ``prediction``.
 
     A row with any missing feature is not scored. Every row goes through the
-    model in one map-only pass; missing inputs are filled for the pass and the
-    prediction masked afterwards.
+    model; missing inputs are filled for that and the prediction masked afterwards.
     """
     missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.features]),
                        lambda x: x.isNotNull())
@@ -315,7 +314,7 @@ def score_complete_rows(model: PipelineModel, rows: DataFrame, spec: ModelSpec)
     filled = flagged.withColumns({
         c: (F.coalesce(F.col(c), F.lit("")) if c in spec.categorical else F.coalesce(F.col(c), F.lit(0.0)))
         for c in spec.features})
-    return models.predict(model, filled).withColumn("prediction", F.when(F.col("scored"), F.col("prediction")))
+    return models.predict_by_ranges(model, filled, spec).withColumn("prediction", F.when(F.col("scored"), F.col("prediction")))
 
 
 def price_csv_listings(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -328,7 +327,9 @@ def price_csv_listings(spark: SparkSession, root: str, path: str | None = None)
     model, _ = models.fit_model(train, PRICE_SPEC, **PRICE_FOREST)
     path = path or scratch_path(spark, "price-model")
     models.save_model(model, path)
-    listings = read_listing_lines(table(spark, root, CSV_LINES))
+    # Stored once, as scoring reads them twice and splitting lines takes long
+    listings = materialize(read_listing_lines(table(spark, root, CSV_LINES)).select(
+        "file_name", "line_no", PRICE_SPEC.target, *PRICE_SPEC.features), "listings")
     scored = score_complete_rows(models.load_model(path), listings, PRICE_SPEC)
     return scored.select("file_name", "line_no", "Price", "scored", "prediction")
 
