@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import forests, models
 from tabflow.plans import training
+from tabflow.streaming import jobs
+from tests.conftest import dataset
 
 SPEC = models.ModelSpec(("a", "b", "c"), ("c",), "y", "classification")
 
@@ -69,3 +71,17 @@ def test_a_single_class_is_predicted_everywhere(spark, tmp_path):
     rows = made_up_rows(spark, 300).withColumn("y", F.lit("only"))
     tuned = training.tune_and_save(rows, SPEC, str(tmp_path / "m"), depths=(2,), tree_counts=(2,), folds=2)
     assert tuned.predictions.where("prediction = 'only'").count() == tuned.predictions.count() > 0
+
+
+@pytest.fixture(scope="module")
+def saved(spark, tmp_path_factory):
+    contacts = spark.read.parquet(f"{dataset('sf0.001')}/bank_marketing.parquet")
+    path = str(tmp_path_factory.mktemp("tuned") / "m")
+    return training.tune_and_save(contacts, models.EDUCATION_SPEC, path, depths=(6,), tree_counts=(5,), folds=2).model_path
+
+
+def test_saved_forest_scores_every_complete_prospect(spark, saved):
+    prospects = spark.read.parquet(f"{dataset('sf0.001')}/bank_prospects.parquet")
+    scored = training.score_prospect_rows(models.load_model(saved), prospects)
+    assert scored.count() == prospects.count() and scored.where("scored").count() > 0
+    assert scored.where("scored != (prediction is not null)").isEmpty()
