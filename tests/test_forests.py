@@ -85,3 +85,15 @@ def test_saved_forest_scores_every_complete_prospect(spark, saved):
     scored = training.score_prospect_rows(models.load_model(saved), prospects)
     assert scored.count() == prospects.count() and scored.where("scored").count() > 0
     assert scored.where("scored != (prediction is not null)").isEmpty()
+
+
+def test_saved_forest_scores_a_stream_like_a_table(spark, saved, tmp_path):
+    prospects = spark.read.parquet(f"{dataset('sf0.001')}/bank_prospects.parquet")
+    prospects.repartition(3).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(prospects.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    model, columns = models.load_model(saved), ["prospect_id", "scored", "prediction"]
+    jobs.score_stream(stream, model, training.score_prospect_rows, *(str(tmp_path / x) for x in ("out", "aside", "cp"))
+                      ).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "out")).select(*columns)
+    expected = training.score_prospect_rows(model, prospects).select(*columns)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, expected.collect()))
