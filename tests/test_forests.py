@@ -57,6 +57,33 @@ def test_trees_are_whole_whatever_a_group_may_hold(spark, group_rows):
     packed.unpersist()
 
 
+def test_trees_of_half_a_million_rows_take_one_pass(spark, monkeypatch):
+    rows = made_up_rows(spark, 2000)
+    encoders = models.replace(models.fit_encoders(rows, SPEC), ranges=models.fit_ranges(rows, SPEC))
+    encoders, encoded = models.training_set(rows, SPEC, encoders)
+    layout = forests.Layout((False, False, True), encoders.max_bins, len(encoders.classes))
+    packed, passes = forests.packed_rows(encoded, layout).persist(), []
+    read = type(packed).mapInArrow
+    monkeypatch.setattr(type(packed), "mapInArrow", lambda *args: passes.append(args[2]) or read(*args))
+    # A few rows stand for many here, as the number of passes depends on the stated number alone
+    grown = forests.grow_forest(packed, layout, 500_000, trees=3, depth=6)
+    assert len(passes) == 1 and all(x["level"].max() == 6 for x in grown)
+    packed.unpersist()
+
+
+def test_bins_are_found_in_rows_and_in_columns():
+    random = np.random.default_rng(4)
+    layout, bins = forests.Layout((False, True, False), 5, 2), random.integers(0, 5, (300, 3)).astype("uint8")
+    rows, label, at = random.permutation(300)[:200], random.integers(0, 2, 200), np.sort(random.integers(0, 7, 200))
+    chosen = layout.draw_features(random, 7)
+    counts = [forests.class_counts(layout, x, rows, label, np.full(200, 2.0), at, chosen) for x in (bins, np.asfortranarray(bins))]
+    expected = np.zeros_like(counts[0])
+    for row, kind, node in zip(rows, label, at):
+        for i, feature in enumerate(chosen[node]):
+            expected[i, node, kind, bins[row, feature]] += 2
+    assert all(np.array_equal(x, expected) for x in counts)
+
+
 def test_tuned_classes_need_no_pass_over_all_rows_for_each_group_of_nodes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(models, "fit_forest", lambda *_: pytest.fail("grown by passes over all rows"))
     rows = made_up_rows(spark, 3000)
