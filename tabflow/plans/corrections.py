withdraw_one_load: shuffle and read only rows that matter

Symptom: withdraw_one_load read the stored new rows again for each of the ten loads, and shuffled the whole warehouse table to restore a few thousand rows.
Evidence: over 2.8 million staged listings, two of the shuffles moved every new row and its first load, a third every table row (about 90 MB), and the ten appends scanned 2.9 million rows to write 1.1 million.
Fix: first loads are looked up only for values that several loads hold, each append reads its own partition of the stored rows, and the table is narrowed to values of skipped rows before it is compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 927 s, shuffle 6.62 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.30 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 4705 -> 3655 s, shuffle 39.70 -> 26.01 GB, spill 0.09 -> 0.00 GB, read 28.39 -> 24.83 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1100 -> 986 s, shuffle 6.58 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.29 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -41,8 +41,12 @@ def withdraw_load(source: DataFrame, table: str, load: int, keys: Sequence[str]
     of_load = F.col(load_column).eqNullSafe(F.lit(load))
     faulty, kept = held.where(of_load), held.where(~of_load)
     removed = faulty.count()
-    skipped = restrict_to_source_keys(source.where(F.col(load_column) > load), faulty, keys)
-    restored = materialize(rows_of_first_batch(new_rows(skipped, kept, keys), keys, load_column), "restored")
+    later = source.where(F.col(load_column) > load)
+    skipped = materialize(restrict_to_source_keys(later, faulty, keys), "skipped")
+    # Only table rows that equal a skipped one matter: if those are few, Spark shuffles no others.
+    values = kept.select(*[F.col(f"`{k}`") for k in keys]).distinct()
+    missing = new_rows(skipped, restrict_to_source_keys(values, skipped, keys), keys)
+    restored = materialize(rows_of_first_batch(missing, keys, load_column), "restored")
     if removed:
         overwrite_table(kept.unionByName(restored), table)
     report("withdraw_load", table=table, load=load, removed=removed, restored=restored.count())

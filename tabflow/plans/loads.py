@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tabflow.operators.compare import LISTING_DATA_COLUMNS, new_rows, row_digest
 from tabflow.operators.ordering import head_by_key, keys_at_positions
 from tabflow.reporting import report
-from tabflow.session import materialize
+from tabflow.session import materialize, scratch_path
 from tabflow.sources.catalog import (
     append_table, create_empty_like, ensure_database, overwrite_table, read_table, table_exists,
 )
@@ -226,10 +226,17 @@ def in_batches(source: DataFrame, batches: int = 10, key: str = "id", name: str
 
 
 def rows_of_first_batch(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Rows in the first batch that holds their values of ``keys``; null equals null."""
-    keyed = materialize(rows.withColumn(ROW_KEY, row_digest(rows, keys)), "fresh-rows")
-    first = keyed.groupBy(ROW_KEY).agg(F.min(name).alias("_first"))
-    return keyed.join(first, ROW_KEY).where(F.col(name) == F.col("_first")).select(*[F.col(f"`{c}`") for c in rows.columns])
+    """Rows in the first batch that holds their values of ``keys``; null equals null.
+
+    Only values that several batches hold can leave a row out. They are stored with their
+    first batch, so that Spark knows their size: if they are few, no rows are shuffled.
+    """
+    numbered = rows.where(F.col(name).isNotNull())
+    keyed = materialize(numbered.withColumn(ROW_KEY, row_digest(rows, keys)), "fresh-rows")
+    spans = keyed.groupBy(ROW_KEY).agg(F.min(name).alias("_first"), F.max(name).alias("_last"))
+    repeated = materialize(spans.where(F.col("_first") < F.col("_last")), "repeated-rows")
+    later = (keyed[ROW_KEY] == repeated[ROW_KEY]) & (F.col(name) > F.col("_first"))
+    return keyed.join(repeated, later, "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns])
 
 
 def replay_batches(source: DataFrame, table: str, batches: int = 10, key: str = "id",
@@ -247,7 +254,10 @@ def replay_batches(source: DataFrame, table: str, batches: int = 10, key: str =
     spark = source.sparkSession
     tagged = in_batches(source, batches, key, "_batch")
     fresh = new_rows(tagged, read_table(spark, table), keys, null_safe=True)
-    appended = materialize(rows_of_first_batch(fresh, keys, "_batch"), "replay")
+    first = rows_of_first_batch(fresh, keys, "_batch")
+    path = scratch_path(spark, "replay")
+    first.write.partitionBy("_batch").parquet(path)  # each append reads only its own batch
+    appended = spark.read.schema(first.schema).parquet(path)
     total = read_table(spark, table).count()
     out = []
     for b in range(1, batches + 1):

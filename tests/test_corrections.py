@@ -49,6 +49,16 @@ def test_withdrawn_load_leaves_what_the_others_would_have_loaded(spark, faulty):
     assert repr(_rows(spark, name)) == repr(left)
 
 
+def test_withdrawal_restores_no_row_that_the_table_still_has(spark):
+    held = [(1, None, 1), (2, 0.0, 1), (3, NAN, 1), (4, 4.0, 1), (8, None, None), (8, None, None), (9, -0.0, None), (9, NAN, 2)]
+    name = _stored(spark.createDataFrame(held, "id long, k double, load int"), "still_held")
+    later = spark.createDataFrame([(5, None, 2), (6, 0.0, 2), (7, NAN, 3), (10, 4.0, 3), (10, 4.0, 3), (11, 4.0, 4)],
+                                  "id long, k double, load int")
+    done = corrections.withdraw_load(later, name, 1, keys=["k"])
+    assert (done.removed, sorted(map(tuple, done.restored.collect()))) == (4, [(10, 4.0, 3), (10, 4.0, 3)])
+    assert repr(_rows(spark, name)) == repr(sorted([*held[4:], (10, 4.0, 3), (10, 4.0, 3)], key=repr))
+
+
 def test_added_columns_keep_rows_and_values(spark):
     held = [(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d")]
     name = _stored(spark.createDataFrame(held, "id long, v string"), "widen")

@@ -167,3 +167,28 @@ def test_a_replacement_that_stops_leaves_the_old_table(spark, monkeypatch, renam
     overwrite_table(read_table(spark, name).where("id > 0"), name)
     assert read_table(spark, name).count() == 2
     assert not catalog.recover_table(spark, name)
+
+
+def test_first_batches_are_found_without_shuffling_the_rows(spark):
+    nan = float("nan")
+    rows = [(1, None, 1), (1, None, 1), (2, None, 2), (3, 0.0, 2), (4, -0.0, 3), (5, nan, 3), (6, nan, 1), (7, 7.0, None),
+            (None, 8.0, 3)]
+    found = loads.rows_of_first_batch(spark.createDataFrame(rows, "id long, k double, batch int"), ["k"], "batch")
+    assert found.columns == ["id", "k", "batch"]
+    assert sorted((r.id or 0, r.batch) for r in found.collect()) == [(0, 3), (1, 1), (1, 1), (3, 2), (6, 1)]
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_replay_reads_each_batch_from_its_own_folder(spark, monkeypatch):
+    source = spark.createDataFrame([(i, i % 7) for i in range(20)], "id long, k long")
+    name = f"{fresh_database(spark, 'own_folder')}.held"
+    catalog.overwrite_table(source.limit(0), name)
+    folders = []
+
+    def append(rows, table, by):
+        folders.append({r[0].rsplit("/", 2)[1] for r in rows.select(F.input_file_name()).collect()})
+        return catalog.append_table(rows, table, by=by)
+
+    monkeypatch.setattr(loads, "append_table", append)
+    assert [r.appended for r in loads.replay_batches(source, name, 4, keys=["k"])] == [5, 2, 0, 0]
+    assert folders == [{"_batch=1"}, {"_batch=2"}, set(), set()]
