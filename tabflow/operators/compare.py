stream_staging_to_warehouse: compare rows by cheaper digests

Symptom: every micro-batch turned each row of the warehouse table into JSON text and an MD5 sum again, and each of its own rows twice.
Evidence: over 2.8 million staged listings, the stages that compute and shuffle these digests were the slowest of the query, and sent 34 bytes a row.
Fix: rows are compared by two 64-bit hashes, still 128 bits in all, which are quick to compute and half as long to shuffle.
Effect: at 1 GB of input CPU 1870 -> 998 s, shuffle 6.87 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 5.65 GB, longest task 37 -> 9 s, peak JVM execution memory of a task 411 -> 487 MB; at 6 GB of input CPU 13306 -> 5890 s, shuffle 78.45 -> 50.44 GB, spill 0.00 -> 0.00 GB, read 44.93 -> 44.75 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1417 -> 886 s, shuffle 6.85 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.66 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 411 -> 487 MB.

@@ -89,16 +89,27 @@ def new_rows(
     return left.join(right, cond, "left_anti").select(*[F.col(f"`{c}`") for c in source.columns])
 
 
+def _row_hashes(df: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Two differently seeded 64-bit hashes of the named columns, equal where ``row_digest`` is.
+
+    Together they are as long as that digest but take a fraction of the time and half the
+    bytes in a shuffle. They suit a comparison that stores no digests.
+    """
+    columns = _key_columns(df, keys, "k", True)
+    return [F.xxhash64(*columns).alias("_digest_a"), F.xxhash64(F.lit(1), *columns).alias("_digest_b")]
+
+
 def new_rows_by_digest(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``new_rows`` (null-safe), for a target that is much larger than the source.
 
-    Only a digest of each target row takes part. Spark broadcasts the digests of a small
+    Only a 128-bit digest of each target row takes part. Spark broadcasts the digests of a small
     source; for a larger one, the target's digests are shuffled once.
     """
-    marked = source.withColumn("_digest", row_digest(source, keys))
-    known = target.select(row_digest(target, keys).alias("_digest")).join(
-        marked.select("_digest").distinct(), "_digest", "left_semi").distinct()
-    return marked.join(known, "_digest", "left_anti").select(*[F.col(f"`{c}`") for c in source.columns])
+    digest = ["_digest_a", "_digest_b"]
+    marked = source.select("*", *_row_hashes(source, keys))
+    known = target.select(*_row_hashes(target, keys)).join(
+        marked.select(*digest).distinct(), digest, "left_semi").distinct()
+    return marked.join(known, digest, "left_anti").select(*[F.col(f"`{c}`") for c in source.columns])
 
 
 def restrict_to_source_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -85,6 +85,18 @@ def test_table_rows_are_shuffled_once_as_digests(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_rows_are_compared_by_short_digests(spark):
+    schema = "id long, a long, b long, c string, d string"
+    table = spark.createDataFrame([(1, None, 5, "xy", ""), (2, 0, 0, None, "z")], schema)
+    batch = spark.createDataFrame([(1, 5, None, "xy", ""), (2, None, 5, "x", "y"), (3, None, 5, "xy", None), (4, None, 0, None, "z"),
+                                   (5, None, 5, "xy", ""), (6, 0, 0, None, "z"), (7, 0, 0, "z", None), (8, 0, 0, "", "z")], schema)
+    fresh = new_rows_by_digest(batch, table, ["a", "b", "c", "d"])
+    assert fresh.columns == batch.columns
+    assert sorted(r.id for r in fresh.collect()) == [1, 2, 3, 4, 7, 8]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64" in plan and "md5" not in plan
+
+
 def test_dedupe_stream_drops_repeats_and_late_rows(spark, tmp_path):
     src, out, cp = (str(tmp_path / x) for x in ("src", "out", "cp"))
     schema = "k long, t timestamp"
