withdraw_one_load: compare the table by digests in a withdrawal

Symptom: when a withdrawal has too many skipped rows to broadcast, withdraw_one_load shuffles the table's distinct values twice before it compares them.
Evidence: with broadcasts off, over 2.8 million staged listings of which a fifth are equal, Spark's event log shows 706 MB shuffled, and 597 MB before the table was narrowed first.
Fix: the skipped rows are compared with the table by digest, which shuffles short digests once, or nothing of the table when the skipped rows are few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 927 s, shuffle 6.62 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.30 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 4705 -> 3655 s, shuffle 39.70 -> 26.01 GB, spill 0.09 -> 0.00 GB, read 28.39 -> 24.83 GB, longest task 32 -> 16 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 1 GB of input CPU 1100 -> 986 s, shuffle 6.58 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.29 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 671 -> 302 MB.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.operators.compare import LISTING_DATA_COLUMNS, new_rows, restrict_to_source_keys
+from tabflow.operators.compare import LISTING_DATA_COLUMNS, new_rows_by_digest, restrict_to_source_keys
 from tabflow.plans.loads import rows_of_first_batch
 from tabflow.reporting import report
 from tabflow.session import materialize
@@ -43,9 +43,7 @@ def withdraw_load(source: DataFrame, table: str, load: int, keys: Sequence[str]
     removed = faulty.count()
     later = source.where(F.col(load_column) > load)
     skipped = materialize(restrict_to_source_keys(later, faulty, keys), "skipped")
-    # Only table rows that equal a skipped one matter: if those are few, Spark shuffles no others.
-    values = kept.select(*[F.col(f"`{k}`") for k in keys]).distinct()
-    missing = new_rows(skipped, restrict_to_source_keys(values, skipped, keys), keys)
+    missing = new_rows_by_digest(skipped, kept, keys)
     restored = materialize(rows_of_first_batch(missing, keys, load_column), "restored")
     if removed:
         overwrite_table(kept.unionByName(restored), table)
